@@ -106,22 +106,24 @@ def compliance_report(prof: DataFrame, row_counts: DataFrame,
     """The report as rows ``table_name, mode, section, item, value``: summary,
     scores, findings, clean columns, actions and a disclaimer per table and mode."""
     summary = dataset_summary(prof, row_counts)
-    deltas = scoring.score_deltas(prof, modes)
+    scored = [m for m in modes if m in rules.MODES and m != "audit"]
     each_mode = F.explode(F.array(*[F.lit(m) for m in modes])).alias("mode")
     parts = []
     base = summary.select("*", each_mode)
     for item, col in (("rows", "n_rows"), ("columns", "n_columns"), ("flagged", "n_flagged")):
         parts.append(base.select("table_name", "mode", F.lit("summary").alias("section"),
                                  F.lit(item).alias("item"), F.col(col).cast("string").alias("value")))
-    score_items = (("before_score", F.col("before_score").cast("string"), False),
-                   ("before_grade", F.col("before_grade"), False),
-                   ("after_score", F.col("after_score").cast("string"), True),
-                   ("after_grade", F.col("after_grade"), True),
-                   ("delta", _signed(F.col("delta")), True))
-    for item, val, needs_after in score_items:
-        d = deltas.where(F.col("mode") != "audit") if needs_after else deltas
-        parts.append(d.select("table_name", "mode", F.lit("score").alias("section"),
-                              F.lit(item).alias("item"), val.alias("value")))
+    before = scoring.risk_scores(prof).select("*", each_mode)
+    for item, val in (("before_score", F.col("score").cast("string")), ("before_grade", F.col("grade"))):
+        parts.append(before.select("table_name", "mode", F.lit("score").alias("section"),
+                                   F.lit(item).alias("item"), val.alias("value")))
+    if scored:
+        deltas = scoring.score_deltas(prof, scored)
+        for item, val in (("after_score", F.col("after_score").cast("string")),
+                          ("after_grade", F.col("after_grade")),
+                          ("delta", _signed(F.col("delta")))):
+            parts.append(deltas.select("table_name", "mode", F.lit("score").alias("section"),
+                                       F.lit(item).alias("item"), val.alias("value")))
     finding = F.concat_ws("; ", F.array_join("phi_types", ", "), F.array_join("methods", ", "),
                           F.concat(F.col("confidence"), F.lit(" confidence")))
     flagged = prof.where("flagged").select("*", each_mode)
@@ -140,6 +142,10 @@ def compliance_report(prof: DataFrame, row_counts: DataFrame,
             .alias("text")),
     }
     for m in modes:
+        if m not in actions:
+            actions[m] = pol.resolve(prof, (m,)).select(
+                "table_name", "column_name",
+                F.concat(F.lit("Rule: "), F.col("rule"), F.lit(".")).alias("text"))
         parts.append(actions[m].select("table_name", F.lit(m).alias("mode"),
                                        F.lit("action").alias("section"),
                                        F.col("column_name").alias("item"), F.col("text").alias("value")))
