@@ -286,3 +286,36 @@ def disagreement(sampled: DataFrame, full: DataFrame) -> DataFrame:
                    | (F.col("sampled_confidence") != F.col("full_confidence")))
             .select("table_name", "column_name", "sampled_types", "full_types",
                     "sampled_confidence", "full_confidence"))
+
+
+def profile_columns(kw: Column, rx: Column) -> list[Column]:
+    """Profile fields from header hits ``kw`` and value hits ``rx`` (arrays)."""
+    has_kw, has_rx = F.size(kw) > 0, F.size(rx) > 0
+    types = F.array_distinct(F.concat(kw, rx))
+    return [types.alias("phi_types"),
+            F.array_compact(F.array(F.when(has_kw, F.lit("keyword")),
+                                    F.when(has_rx, F.lit("regex")))).alias("methods"),
+            F.when(has_kw & has_rx, "High").when(has_kw | has_rx, "Medium").otherwise("Low")
+            .alias("confidence"),
+            (F.size(types) > 0).alias("flagged")]
+
+
+def grouped_profile(cells: DataFrame, keys: Sequence[str], order_col: str,
+                    size: int = rules.SAMPLE_SIZE, patterns=rules.VALUE_PATTERNS,
+                    share: float = rules.HIT_SHARE, catalog=rules.HEADER_KEYWORDS) -> DataFrame:
+    """Profile many small tables held as long-form cells in one pass.
+
+    ``cells`` has ``keys``, ``ordinal``, ``column_name``, ``order_col`` and
+    ``value`` (null when missing); header rows carry ``order_col = 0`` and a
+    null value, so a column without data still has its name.  The first
+    ``size`` non-missing values per (keys, ordinal) form the sample."""
+    kept = cells.where((F.col(order_col) == 0) | F.col("value").isNotNull())
+    w = Window.partitionBy(*keys, "ordinal").orderBy(F.col(order_col), F.col("value"))
+    # Every column has exactly one header row, which sorts first: position 1.
+    sample = kept.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") <= size + 1)
+    wide = sample.groupBy(*keys, "ordinal").agg(
+        F.max(F.when(F.col(order_col) == 0, F.col("column_name"))).alias("column_name"),
+        F.count("value").alias("n_values"), *_match_counts(F.col("value"), patterns))
+    return wide.select(*keys, "ordinal", "column_name",
+                       *profile_columns(header_hits(F.col("column_name"), catalog),
+                                        F.coalesce(value_hits(patterns, share), _EMPTY)))
