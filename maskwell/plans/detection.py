@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskwell.functions import rules
-from maskwell.operators import detect, policy, report, scoring
+from maskwell.operators import approx, detect, policy, report, scoring
 from maskwell.sources.tables import RAW_TABLES, RECORD_TABLES, raw_tables, read_table
 
 
@@ -64,6 +64,12 @@ def pattern_rates_full(spark: SparkSession, folder: str) -> DataFrame:
         "table_name", "column_name", "category", "n_values", "n_matches", "hit")
 
 
+def approx_pattern_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated match share per column and pattern, within 0.01 of the exact
+    share for every row at once with probability 0.99."""
+    return approx.approx_rates(raw_tables(spark, folder))
+
+
 def flagged_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged columns with readable categories, methods and confidence."""
     return detect.flagged_findings(column_profile(spark, folder))
