@@ -37,7 +37,8 @@ from maskwell.functions.text import as_text, is_missing, is_scannable, present,
 PROFILE_SCHEMA = ("table_name string, ordinal int, column_name string, phi_types array<string>, "
                   "methods array<string>, confidence string, flagged boolean, values_scanned boolean")
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 # ---- header layer ----------------------------------------------------------
@@ -186,8 +187,8 @@ def assemble(columns: DataFrame, wide: DataFrame, keys: Sequence[str] = ("table_
     """Merge the header layer of ``columns`` with the value counts of ``wide``
     (a column missing from ``wide`` has no value hits) into profile rows."""
     joined = columns.join(wide, list(keys), "left")
-    kw = _EMPTY if values_only else header_hits(F.col("column_name"), catalog)
-    rx = F.coalesce(value_hits(patterns, share), _EMPTY)
+    kw = _empty() if values_only else header_hits(F.col("column_name"), catalog)
+    rx = F.coalesce(value_hits(patterns, share), _empty())
     has_kw, has_rx = F.size(F.col("kw")) > 0, F.size(F.col("rx")) > 0
     return (joined.select("*", kw.alias("kw"), rx.alias("rx"))
             .select(*[c for c in columns.columns if c != "values_scanned"],
@@ -318,4 +319,4 @@ def grouped_profile(cells: DataFrame, keys: Sequence[str], order_col: str,
         F.count("value").alias("n_values"), *_match_counts(F.col("value"), patterns))
     return wide.select(*keys, "ordinal", "column_name",
                        *profile_columns(header_hits(F.col("column_name"), catalog),
-                                        F.coalesce(value_hits(patterns, share), _EMPTY)))
+                                        F.coalesce(value_hits(patterns, share), _empty())))

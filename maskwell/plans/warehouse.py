@@ -31,6 +31,78 @@ ANALYTICS_NAMESPACE = "maskwell_analytics"
 
 # ---- keys and integrity ------------------------------------------------------
 
+# Reference SQL (standard SQL, runnable on DuckDB over the raw tables registered
+# under their names) stating what the key and integrity queries return.
+SURROGATE_RECORD_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY line_no) AS record_id, line_no
+FROM medical_records
+"""
+
+SURROGATE_INSURANCE_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY line_no) AS insurance_id, line_no
+FROM insurance
+"""
+
+PATIENT_KEY_VIOLATIONS_SQL = """
+WITH counts AS (
+  SELECT patient_id, count(*) AS n_rows FROM patients GROUP BY patient_id
+), versions AS (
+  SELECT patient_id, count(*) AS n_versions
+  FROM (SELECT DISTINCT * FROM patients) GROUP BY patient_id
+)
+SELECT c.patient_id, c.n_rows, v.n_versions
+FROM counts c JOIN versions v ON c.patient_id IS NOT DISTINCT FROM v.patient_id
+WHERE c.n_rows > 1 OR c.patient_id IS NULL
+"""
+
+INTAKE_FORM_KEY_VIOLATIONS_SQL = """
+WITH counts AS (
+  SELECT form_id, count(*) AS n_rows FROM intake_forms GROUP BY form_id
+), versions AS (
+  SELECT form_id, count(*) AS n_versions
+  FROM (SELECT DISTINCT * FROM intake_forms) GROUP BY form_id
+)
+SELECT c.form_id, c.n_rows, v.n_versions
+FROM counts c JOIN versions v ON c.form_id = v.form_id
+WHERE c.n_rows > 1
+"""
+
+VISIT_ORPHANS_SQL = """
+SELECT line_no, patient_id FROM medical_records m
+WHERE patient_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = m.patient_id)
+"""
+
+POLICY_ORPHANS_SQL = """
+SELECT line_no, patient_id FROM insurance i
+WHERE patient_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = i.patient_id)
+"""
+
+INTAKE_FORM_ORPHANS_SQL = """
+SELECT DISTINCT form_id, patient_id FROM intake_forms f
+WHERE patient_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = f.patient_id)
+"""
+
+PATIENT_PREVIEW_SQL = """
+SELECT * FROM patients
+ORDER BY patient_id, first_name NULLS FIRST, last_name NULLS FIRST, ssn NULLS FIRST,
+         dob NULLS FIRST, gender NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+         state NULLS FIRST, zip NULLS FIRST, phone NULLS FIRST
+LIMIT 5
+"""
+
+SHORT_TOKEN_COLLISIONS_SQL = """
+SELECT left(sha256(CAST(patient_id AS VARCHAR)), 8) AS short_token,
+       count(DISTINCT patient_id) AS n_ids,
+       min(patient_id) AS min_patient_id, max(patient_id) AS max_patient_id
+FROM patients
+GROUP BY 1
+HAVING count(DISTINCT patient_id) > 1
+"""
+
+
 def surrogate_record_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Visit lines numbered 1..n in load order (rank of ``line_no``)."""
     df = read_table(spark, folder, "medical_records").select("line_no")
