@@ -328,3 +328,122 @@ def analyst_patients_by_state_year(spark: SparkSession, folder: str) -> DataFram
     """Patient counts per state, birth year and gender."""
     return (analytics_patients(spark, folder).groupBy("state", "birth_year", "gender")
             .agg(F.count("*").alias("n_patients")))
+
+
+# ---- reference SQL for the typed loads and the analytics layer ---------------
+#
+# Standard SQL, runnable on DuckDB over the raw tables registered under their
+# names.  A date text is accepted when, trimmed of spaces, it is a real
+# calendar day in one of the four layouts of ``maskwell.functions.dates``.
+
+def _date_sql(col: str) -> str:
+    """SQL for the date written in ``col``, or NULL when it is not one."""
+    t = f"trim({col})"
+    tm = "( +00:00:00)?$"
+    layouts = [(f"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){tm}", 1, 2, 3),
+               (f"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){tm}", 3, 1, 2),
+               (f"^([0-9]{{1,2}})-([0-9]{{1,2}})-([0-9]{{4}}){tm}", 3, 1, 2),
+               (f"^([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){tm}", 1, 2, 3)]
+
+    def part(i: int) -> str:
+        picks = [f"nullif(regexp_extract({t}, '{rx}', {groups[i]}), '')"
+                 for rx, *groups in layouts]
+        return f"CAST(coalesce({', '.join(picks)}) AS INTEGER)"
+
+    y, m, d = part(0), part(1), part(2)
+    return (f"CASE WHEN {y} >= 1 THEN "
+            f"try_cast(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END")
+
+
+def _too_long_sql(col: str, n: int) -> str:
+    return f"coalesce(length(rtrim({col}, ' ')) > {n}, false)"
+
+
+def _fit_sql(col: str, n: int) -> str:
+    return f"CASE WHEN length({col}) > {n} THEN substr({col}, 1, {n}) ELSE {col} END"
+
+
+def _accepted_sql(lengths: dict[str, int], date_col: str) -> str:
+    bad = [_too_long_sql(c, n) for c, n in lengths.items()]
+    bad.append(f"({date_col} IS NOT NULL AND {_date_sql(date_col)} IS NULL)")
+    return " OR ".join(bad)
+
+
+ACCEPTED_PATIENTS_SQL = f"""
+SELECT patient_id, {_fit_sql('first_name', 50)} AS first_name,
+       {_fit_sql('last_name', 50)} AS last_name, {_fit_sql('ssn', 11)} AS ssn,
+       {_date_sql('dob')} AS dob, {_fit_sql('gender', 50)} AS gender,
+       {_fit_sql('address', 100)} AS address, {_fit_sql('city', 25)} AS city,
+       {_fit_sql('state', 2)} AS state, {_fit_sql('zip', 10)} AS zip,
+       {_fit_sql('phone', 25)} AS phone
+FROM (SELECT *, count(*) OVER (PARTITION BY patient_id) AS n_same_id FROM patients)
+WHERE n_same_id = 1
+  AND NOT ({_accepted_sql(typed.PATIENT_LENGTHS, 'dob')})
+"""
+
+ACCEPTED_VISITS_SQL = f"""
+SELECT record_id, patient_id, {_date_sql('admissions_date')} AS admissions_date, diagnosis,
+       {_fit_sql('medication', 100)} AS medication, {_fit_sql('pcp_name', 100)} AS pcp_name
+FROM (SELECT row_number() OVER (ORDER BY line_no) AS record_id, patient_id, admissions_date,
+             diagnosis, medication, pcp AS pcp_name
+      FROM medical_records) v
+WHERE NOT (patient_id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = v.patient_id))
+  AND NOT ({_accepted_sql(typed.VISIT_LENGTHS, 'admissions_date')})
+"""
+
+ACCEPTED_POLICIES_SQL = f"""
+SELECT insurance_id, patient_id, {_fit_sql('insurance_provider', 100)} AS insurance_provider,
+       {_fit_sql('member_id', 20)} AS member_id, {_fit_sql('group_number', 20)} AS group_number,
+       {_date_sql('policy_effective_date')} AS policy_effective_date
+FROM (SELECT row_number() OVER (ORDER BY line_no) AS insurance_id, patient_id,
+             provider AS insurance_provider, member_id, group_number, policy_effective_date
+      FROM insurance) i
+WHERE NOT (patient_id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = i.patient_id))
+  AND NOT ({_accepted_sql(typed.POLICY_LENGTHS, 'policy_effective_date')})
+"""
+
+ANALYTICS_PATIENTS_SQL = f"""
+WITH accepted AS ({ACCEPTED_PATIENTS_SQL})
+SELECT sha256(CAST(patient_id AS VARCHAR)) AS patient_token,
+       CASE WHEN first_name IS NOT NULL THEN left(first_name, 1) || '***' END AS first_name,
+       'REDACTED' AS last_name,
+       'XXX-XX-' || coalesce(right(ssn, 4), '') AS masked_ssn,
+       CAST(year(dob) AS INTEGER) AS birth_year, gender, 'REDACTED' AS address,
+       CASE WHEN city IS NOT NULL THEN left(city, 1) || '***' END AS city, state,
+       left(zip, 3) AS zip_region,
+       '###-###-' || coalesce(right(phone, 4), '') AS masked_phone
+FROM accepted
+"""
+
+ANALYTICS_VISITS_SQL = f"""
+WITH visits AS ({ACCEPTED_VISITS_SQL}), people AS ({ACCEPTED_PATIENTS_SQL})
+SELECT sha256(CAST(v.record_id AS VARCHAR)) AS record_token,
+       sha256(CAST(p.patient_id AS VARCHAR)) AS patient_token,
+       strftime(v.admissions_date, '%Y-%m') AS admissions_period, v.diagnosis, v.medication,
+       CASE WHEN v.pcp_name IS NOT NULL THEN left(v.pcp_name, 5) || '***' END AS pcp_masked
+FROM visits v LEFT JOIN people p ON v.patient_id = p.patient_id
+"""
+
+ANALYTICS_POLICIES_SQL = f"""
+WITH policies AS ({ACCEPTED_POLICIES_SQL}), people AS ({ACCEPTED_PATIENTS_SQL})
+SELECT sha256(CAST(i.insurance_id AS VARCHAR)) AS insurance_token,
+       sha256(CAST(p.patient_id AS VARCHAR)) AS patient_token, i.insurance_provider,
+       'MEMXXXXXX' AS member_id_masked, 'GRPXXXX' AS group_number_masked,
+       CAST(year(i.policy_effective_date) AS INTEGER) AS policy_effective_year
+FROM policies i LEFT JOIN people p ON i.patient_id = p.patient_id
+"""
+
+VISITS_BY_PERIOD_SQL = f"""
+SELECT admissions_period, diagnosis, count(*) AS n_visits,
+       count(DISTINCT patient_token) AS n_patients
+FROM ({ANALYTICS_VISITS_SQL})
+GROUP BY admissions_period, diagnosis
+"""
+
+PATIENTS_BY_STATE_YEAR_SQL = f"""
+SELECT state, birth_year, gender, count(*) AS n_patients
+FROM ({ANALYTICS_PATIENTS_SQL})
+GROUP BY state, birth_year, gender
+"""
