@@ -447,3 +447,20 @@ SELECT state, birth_year, gender, count(*) AS n_patients
 FROM ({ANALYTICS_PATIENTS_SQL})
 GROUP BY state, birth_year, gender
 """
+
+_DOMAIN_CHECKS = (
+    ("patients", {"first_name": 50, "last_name": 50, "ssn": 11, "gender": 50, "address": 100,
+                  "city": 25, "state": 2, "zip": 10, "phone": 25}, "dob"),
+    ("medical_records", {"medication": 100, "pcp": 100}, "admissions_date"),
+    ("insurance", {"provider": 100, "member_id": 20, "group_number": 20},
+     "policy_effective_date"),
+)
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'length' AS \"check\", "
+     f"{n} AS max_length, count({c}) AS n_checked, "
+     f"count(*) FILTER (WHERE {_too_long_sql(c, n)}) AS n_violations FROM {t}"
+     for t, lengths, _ in _DOMAIN_CHECKS for c, n in lengths.items()]
+    + [f"SELECT '{t}', '{d}', 'date', CAST(NULL AS INTEGER), count({d}), "
+       f"count(*) FILTER (WHERE {d} IS NOT NULL AND {_date_sql(d)} IS NULL) FROM {t}"
+       for t, _, d in _DOMAIN_CHECKS])

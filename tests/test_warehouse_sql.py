@@ -18,6 +18,7 @@ CASES = [
     (warehouse.analytics_insurance, warehouse.ANALYTICS_POLICIES_SQL),
     (warehouse.analyst_visits_by_period, warehouse.VISITS_BY_PERIOD_SQL),
     (warehouse.analyst_patients_by_state_year, warehouse.PATIENTS_BY_STATE_YEAR_SQL),
+    (warehouse.domain_violations, warehouse.DOMAIN_VIOLATIONS_SQL),
 ]
 TABLES = ("patients", "medical_records", "insurance")
 
