@@ -35,3 +35,49 @@ def test_cells_cover_every_file(spark, odd):
         names, rows = parse_body(r["body"])
         want += len(names) * len(rows)
     assert cells.count() == want
+
+
+def _brute_upload_profiles(bodies):
+    """``{(upload_id, ordinal): (column, phi_types, methods, confidence)}`` by
+    the stated rules, from each file's own header and first 50 values."""
+    import re
+
+    from maskwell.functions import rules
+
+    pats = {c: re.compile(p.replace("(?U)", "")) for c, p in rules.VALUE_PATTERNS.items()}
+    out = {}
+    for upload_id, body in bodies:
+        names, rows = parse_body(body)
+        for i, name in enumerate(names):
+            vals = [r[i] for r in rows if r[i] is not None][:50]
+            kw = rules.header_categories_py(name)
+            rx = [c for c, p in pats.items()
+                  if vals and sum(bool(p.match(v.strip())) for v in vals) >= 0.5 * len(vals)]
+            conf = "High" if kw and rx else "Medium" if kw or rx else "Low"
+            methods = (["keyword"] if kw else []) + (["regex"] if rx else [])
+            out[(upload_id, i + 1)] = (name, list(dict.fromkeys(kw + rx)), methods, conf)
+    return out
+
+
+def test_upload_profiles_match_brute_force(spark, odd):
+    raw = spark.read.parquet(f"{odd}/uploads.parquet").select("upload_id", "body").collect()
+    want = _brute_upload_profiles((r["upload_id"], r["body"]) for r in raw)
+    got = {(r["upload_id"], r["ordinal"]): (r["column_name"], list(r["phi_types"]),
+                                            list(r["methods"]), r["confidence"])
+           for r in uploads.column_profile_uploads(spark, odd).collect()}
+    assert got == want
+
+
+def test_upload_scores_follow_profiles(spark, odd):
+    prof = uploads.column_profile_uploads(spark, odd).collect()
+    scores = {r["upload_id"]: r for r in uploads.upload_risk_scores(spark, odd).collect()}
+    n_files = spark.read.parquet(f"{odd}/uploads.parquet").count()
+    assert len(scores) == n_files
+    for uid, s in scores.items():
+        cols = [p for p in prof if p["upload_id"] == uid]
+        high = sum(p["confidence"] == "High" for p in cols)
+        medium = sum(p["confidence"] == "Medium" for p in cols)
+        assert (s["high_count"], s["medium_count"]) == (high, medium)
+        assert s["deductions"] == 10 * high + 5 * medium
+        assert s["score"] == max(0, 100 - s["deductions"])
+        assert s["n_columns"] == len(cols)
