@@ -55,13 +55,27 @@ def header_hits(name: Column, catalog=rules.HEADER_KEYWORDS) -> Column:
 
 def pattern_flags(value: Column, patterns=rules.VALUE_PATTERNS) -> list[Column]:
     """One boolean per pattern: does the stripped value match it whole?"""
-    s = strip(value)
-    return [s.rlike(p) for p in patterns.values()]
+    return stripped_flags(strip(value), patterns)
 
 
-def _match_counts(value: Column, patterns) -> list[Column]:
+def stripped_flags(stripped: Column, patterns=rules.VALUE_PATTERNS) -> list[Column]:
+    """One boolean per pattern over an already stripped value.  Aggregations
+    strip each value once in a projection below them and test the result."""
+    return [stripped.rlike(p) for p in patterns.values()]
+
+
+STRIPPED = "__stripped"
+
+
+def with_stripped(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the stripped text of ``value`` as a column, computed once per row."""
+    return df.withColumn(STRIPPED, strip(F.col(value)))
+
+
+def _match_counts(patterns) -> list[Column]:
+    """Match counters over the ``with_stripped`` column."""
     return [F.count_if(flag).cast("long").alias(f"m{i}")
-            for i, flag in enumerate(pattern_flags(value, patterns))]
+            for i, flag in enumerate(stripped_flags(F.col(STRIPPED), patterns))]
 
 
 def hit(n_values: Column, n_matches: Column, share: float = rules.HIT_SHARE) -> Column:
@@ -153,22 +167,23 @@ def sample_values(table: Table, size: int = rules.SAMPLE_SIZE, missing_is_null_o
 def sample_counts(samples: DataFrame, keys: Sequence[str] = ("table_name", "ordinal"),
                   patterns=rules.VALUE_PATTERNS) -> DataFrame:
     """Wide pattern counts per sampled column: ``keys``, ``n_values``, ``m0``..``m6``."""
-    return samples.groupBy(*keys).agg(F.count("value").alias("n_values"),
-                                      *_match_counts(F.col("value"), patterns))
+    return with_stripped(samples).groupBy(*keys).agg(F.count("value").alias("n_values"),
+                                                     *_match_counts(patterns))
 
 
 def full_counts(table: Table, patterns=rules.VALUE_PATTERNS) -> DataFrame:
     """Wide pattern counts over every non-missing value of every column, in one
     global aggregation: ``table_name``, ``ordinal``, ``n_values``, ``m0``..``m6``."""
     df = table.df
-    aggs, items = [], []
+    texts, aggs, items = [], [], []
     n_pat = len(patterns)
     for i, f in enumerate(table.profiled()):
         if not is_scannable(f.dataType):
             continue
         v = present(as_text(F.col(f.name), f.dataType))
-        aggs.append(F.count(v).alias(f"c{i}_n"))
-        for j, flag in enumerate(pattern_flags(v, patterns)):
+        texts += [v.alias(f"v{i}"), strip(v).alias(f"s{i}")]
+        aggs.append(F.count(f"v{i}").alias(f"c{i}_n"))
+        for j, flag in enumerate(stripped_flags(F.col(f"s{i}"), patterns)):
             aggs.append(F.count_if(flag).alias(f"c{i}_m{j}"))
         items.append(F.struct(F.lit(i + 1).alias("ordinal"), F.col(f"c{i}_n").alias("n_values"),
                               *[F.col(f"c{i}_m{j}").cast("long").alias(f"m{j}") for j in range(n_pat)]))
@@ -176,7 +191,8 @@ def full_counts(table: Table, patterns=rules.VALUE_PATTERNS) -> DataFrame:
         cols = ", ".join(["table_name string, ordinal int, n_values long"]
                          + [f"m{j} long" for j in range(n_pat)])
         return df.sparkSession.createDataFrame([], cols)
-    return df.agg(*aggs).select(F.lit(table.name).alias("table_name"), F.inline(F.array(*items)))
+    return (df.select(*texts).agg(*aggs)
+            .select(F.lit(table.name).alias("table_name"), F.inline(F.array(*items))))
 
 
 # ---- profile -------------------------------------------------------------------
@@ -314,9 +330,9 @@ def grouped_profile(cells: DataFrame, keys: Sequence[str], order_col: str,
     w = Window.partitionBy(*keys, "ordinal").orderBy(F.col(order_col), F.col("value"))
     # Every column has exactly one header row, which sorts first: position 1.
     sample = kept.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") <= size + 1)
-    wide = sample.groupBy(*keys, "ordinal").agg(
+    wide = with_stripped(sample).groupBy(*keys, "ordinal").agg(
         F.max(F.when(F.col(order_col) == 0, F.col("column_name"))).alias("column_name"),
-        F.count("value").alias("n_values"), *_match_counts(F.col("value"), patterns))
+        F.count("value").alias("n_values"), *_match_counts(patterns))
     return wide.select(*keys, "ordinal", "column_name",
                        *profile_columns(header_hits(F.col("column_name"), catalog),
                                         F.coalesce(value_hits(patterns, share), _empty())))

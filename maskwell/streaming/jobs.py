@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from maskwell.functions import rules
 from maskwell.functions.dates import parse_date
-from maskwell.functions.text import as_text, present
+from maskwell.functions.text import as_text, present, strip
 from maskwell.functions import masks
 from maskwell.operators import detect, policy
 from maskwell.operators.integrity import too_long
@@ -118,16 +118,17 @@ def stream_pattern_counts(spark: SparkSession, source: str, glob: str, schema: T
                           available_now: bool = True, patterns=rules.VALUE_PATTERNS):
     """Running counts of non-missing values and pattern matches per column."""
     stream = file_stream(spark, source, glob, schema, max_files)
-    aggs, items = [], []
+    texts, aggs, items = [], [], []
     for i, f in enumerate(schema.fields):
         v = present(as_text(F.col(f.name), f.dataType))
-        aggs.append(F.count(v).alias(f"c{i}_n"))
-        for j, flag in enumerate(detect.pattern_flags(v, patterns)):
+        texts += [v.alias(f"v{i}"), strip(v).alias(f"s{i}")]
+        aggs.append(F.count(f"v{i}").alias(f"c{i}_n"))
+        for j, flag in enumerate(detect.stripped_flags(F.col(f"s{i}"), patterns)):
             aggs.append(F.count_if(flag).alias(f"c{i}_m{j}"))
         items.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}_n").alias("n_values"),
                               *[F.col(f"c{i}_m{j}").cast("long").alias(f"m{j}")
                                 for j in range(len(patterns))]))
-    counters = stream.agg(*aggs)
+    counters = stream.select(*texts).agg(*aggs)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         wide = batch.select(F.inline(F.array(*items)))
