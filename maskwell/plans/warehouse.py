@@ -464,3 +464,36 @@ DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     + [f"SELECT '{t}', '{d}', 'date', CAST(NULL AS INTEGER), count({d}), "
        f"count(*) FILTER (WHERE {d} IS NOT NULL AND {_date_sql(d)} IS NULL) FROM {t}"
        for t, _, d in _DOMAIN_CHECKS])
+
+_EXPOSURE_SOURCES = (
+    ("analytics_patients", "published_patients", "typed_patients", PATIENT_EXPOSURE),
+    ("analytics_medical_records", "published_visits", "typed_visits", VISIT_EXPOSURE),
+    ("analytics_insurance", "published_policies", "typed_policies", POLICY_EXPOSURE),
+)
+
+EXPOSURE_SQL = (
+    f"WITH typed_patients AS ({ACCEPTED_PATIENTS_SQL}),\n"
+    f"typed_visits AS ({ACCEPTED_VISITS_SQL}),\n"
+    f"typed_policies AS ({ACCEPTED_POLICIES_SQL}),\n"
+    f"published_patients AS ({ANALYTICS_PATIENTS_SQL}),\n"
+    f"published_visits AS ({ANALYTICS_VISITS_SQL}),\n"
+    f"published_policies AS ({ANALYTICS_POLICIES_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{col}' AS column_name, '{raw}' AS raw_column, "
+        f"count(*) FILTER (WHERE {col} IN (SELECT CAST({raw} AS VARCHAR) FROM {typed} "
+        f"WHERE {raw} IS NOT NULL)) AS n_exposed FROM {published}"
+        for name, published, typed, pairs in _EXPOSURE_SOURCES for col, raw in pairs))
+
+TOKEN_JOIN_SQL = (
+    f"WITH people AS ({ANALYTICS_PATIENTS_SQL}),\n"
+    f"visits AS ({ANALYTICS_VISITS_SQL}),\n"
+    f"policies AS ({ANALYTICS_POLICIES_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows,\n"
+        f"  count(*) FILTER (WHERE patient_token IS NULL) AS n_null_token,\n"
+        f"  count(*) FILTER (WHERE patient_token IN (SELECT patient_token FROM people)) AS n_matched,\n"
+        f"  count(*) FILTER (WHERE patient_token IS NOT NULL\n"
+        f"                   AND patient_token NOT IN (SELECT patient_token FROM people)) AS n_unmatched\n"
+        f"FROM {source}"
+        for name, source in (("analytics_medical_records", "visits"),
+                             ("analytics_insurance", "policies"))))

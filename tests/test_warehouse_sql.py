@@ -19,6 +19,8 @@ CASES = [
     (warehouse.analyst_visits_by_period, warehouse.VISITS_BY_PERIOD_SQL),
     (warehouse.analyst_patients_by_state_year, warehouse.PATIENTS_BY_STATE_YEAR_SQL),
     (warehouse.domain_violations, warehouse.DOMAIN_VIOLATIONS_SQL),
+    (warehouse.exposure_check, warehouse.EXPOSURE_SQL),
+    (warehouse.token_join_integrity, warehouse.TOKEN_JOIN_SQL),
 ]
 TABLES = ("patients", "medical_records", "insurance")
 
