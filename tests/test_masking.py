@@ -133,3 +133,18 @@ def test_known_digests():
     # Published digests of the text "1", as used for patient 1's tokens.
     assert hashlib.sha256(b"1").hexdigest().startswith("6b86b273")
     assert hashlib.md5(b"1").hexdigest() == "c4ca4238a0b923820dcc509a6f75849b"
+
+
+def test_job_writes_csv_and_report(spark, table, tmp_path):
+    out = str(tmp_path / "full")
+    written = deid.deidentify_table(spark, table, "full", out=out)
+    assert written.count() == len(ROWS)
+    csv = spark.read.option("header", True).csv(f"{out}/csv")
+    assert csv.columns == COLUMNS
+    assert csv.count() == len(ROWS)
+    report = spark.read.json(f"{out}/report")
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert {"summary", "score", "finding", "clean", "action", "disclaimer"} <= sections
+    assert {r["mode"] for r in report.select("mode").distinct().collect()} == {"full"}
+    findings = {r["item"] for r in report.where("section = 'finding'").collect()}
+    assert findings == FLAGGED
