@@ -5,54 +5,67 @@ These are the table constraints of a relational schema restated as Spark
 jobs, each returning its violations as a DataFrame.
 
 Serial keys.  ``rank of the order key`` must be gap-free without funnelling
-the table through one task (an unpartitioned window).  The order key is
-unique, so a bucket of ``width`` consecutive key values holds at most
-``width`` rows: rows are bucketed by key range, each bucket is counted
-(partial aggregation, one small row per bucket), a prefix sum over the bucket
-counts gives each bucket's offset (the bucket table is bounded by
-``max_buckets``), and a ``row_number`` within each bucket finishes the rank.
+the table through one task (an unpartitioned window), and without trusting
+the keys to be evenly spread.  Range boundaries are cut once from approximate
+quantiles of the key (so every range holds about the same number of rows,
+however the keys cluster), each row's range is found by binary search over
+those boundaries (a deterministic function of the key, so every use of the
+ranges agrees), each range is counted (partial aggregation, one small row per
+range), a prefix sum over the counts gives each range its offset (the offset
+table is bounded by ``max_ranges`` and broadcast), and a ``row_number`` within
+each range finishes the rank.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskwell.functions.dates import is_bad_date
 from maskwell.functions.text import rstrip_spaces
 
-# Largest number of key buckets a serial-key job creates; the bucket offset
-# table (one long per bucket) is broadcast, so this bounds its size (~16 MB).
-MAX_BUCKETS = 1_000_000
-# Target rows per bucket: one window partition per bucket stays small.
-ROWS_PER_BUCKET = 200_000
+# Largest number of key ranges a serial-key job creates; the range offset
+# table (two longs per range) is broadcast and the boundaries (one double per
+# range) reach the driver, so this bounds both (about 1.6 MB and 0.8 MB).
+MAX_RANGES = 100_000
+# Target rows per key range: one window partition per range stays small.
+ROWS_PER_RANGE = 2_000_000
+
+
+def key_ranges(df: DataFrame, order_key: str, ranges: int) -> DataFrame:
+    """Add ``__range``: the index of the quantile range that holds the key."""
+    if ranges <= 1:
+        return df.withColumn("__range", F.lit(0).cast("long"))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.approxQuantile(order_key, probs, 1 / (4 * ranges))))
+    splits = [-math.inf, *cuts, math.inf]
+    keyed = df.withColumn("__key", F.col(order_key).cast("double"))
+    return (Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket").transform(keyed)
+            .withColumn("__range", F.col("__bucket").cast("long")).drop("__key", "__bucket"))
 
 
 def surrogate_keys(df: DataFrame, order_key: str, id_name: str,
-                   rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS
+                   rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES
                    ) -> DataFrame:
     """Add ``id_name``: the 1-based rank of a unique, non-null ``order_key``."""
-    stats = df.agg(F.min(order_key).alias("lo"), F.max(order_key).alias("hi"),
-                   F.count("*").alias("n")).collect()[0]
-    if stats["n"] == 0:
+    n = df.count()
+    if n == 0:
         return df.withColumn(id_name, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    n_buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // n_buckets))
-    bucket = F.floor((F.col(order_key) - F.lit(lo)) / F.lit(width)).cast("long")
-    keyed = df.withColumn("__bucket", bucket)
-    counts = keyed.groupBy("__bucket").agg(F.count("*").alias("__n"))
+    keyed = key_ranges(df, order_key, max(1, min(max_ranges, -(-n // rows_per_range))))
+    counts = keyed.groupBy("__range").agg(F.count("*").alias("__n"))
     offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    offsets = F.broadcast(offsets.fillna(0, ["__offset"]))
-    w = Window.partitionBy("__bucket").orderBy(order_key)
-    return (keyed.join(offsets, "__bucket")
+        "__range",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__range")
+                                     .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"))
+    w = Window.partitionBy("__range").orderBy(order_key)
+    return (keyed.join(F.broadcast(offsets), "__range")
             .withColumn(id_name, (F.col("__offset") + F.row_number().over(w)).cast("long"))
-            .drop("__bucket", "__offset"))
+            .drop("__range", "__offset"))
 
 
 def pk_violations(df: DataFrame, key: str) -> DataFrame:

@@ -40,3 +40,19 @@ def test_odd_tables_have_violations(spark, odd):
     # The odd tables repeat keys, so the checks must find something there.
     assert warehouse.pk_violations_patients(spark, odd).count() > 0
     assert warehouse.fk_orphans_medical_records(spark, odd).count() > 0
+
+
+def test_serial_keys_on_clustered_keys(spark):
+    # Unique keys in a dense cluster far from a few sparse ones, cut into many
+    # small ranges: ids must still be the exact rank, and ranges stay balanced.
+    from pyspark.sql import functions as F
+
+    from maskwell.operators import integrity
+
+    df = (spark.range(0, 20000).select((F.col("id") + F.lit(10**12)).alias("k"))
+          .union(spark.range(0, 300).select((F.col("id") * 1000 - 5).alias("k"))))
+    out = integrity.surrogate_keys(df, "k", "rid", rows_per_range=1000)
+    ranked = sorted((r["k"], r["rid"]) for r in out.collect())
+    assert [rid for _, rid in ranked] == list(range(1, len(ranked) + 1))
+    sizes = [r["count"] for r in integrity.key_ranges(df, "k", 20).groupBy("__range").count().collect()]
+    assert max(sizes) < 3 * (len(ranked) / 20)
