@@ -102,14 +102,19 @@ def csv_lines(header: DataFrame, cells: DataFrame) -> DataFrame:
 def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "full",
                        out: str | None = None) -> DataFrame:
     """Mask every uploaded file with its own policy; write one masked CSV and
-    one report per file (partitioned by ``upload_id``); return the masked cells."""
+    one report per file (partitioned by ``upload_id``); return the masked cells.
+
+    Lines are range-partitioned on ``(upload_id, row_no)``, so a very large
+    file is split over several tasks in row order; its folder then holds
+    several part files whose names follow that order, and reading them in name
+    order gives the file."""
     out = out or run_folder(spark, f"uploads_{mode}")
     up.parse_uploads(uploads).write.parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
     mask_cells(parsed, mode).write.parquet(f"{out}/cells")
     masked = spark.read.parquet(f"{out}/cells")
     lines = csv_lines(parsed.where(F.col("row_no") == 0), masked)
-    (lines.repartition("upload_id").sortWithinPartitions("upload_id", "row_no")
+    (lines.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
      .select("upload_id", "value").write.partitionBy("upload_id").text(f"{out}/files"))
     risk_of(parsed, uploads).write.partitionBy("upload_id").json(f"{out}/reports")
     return masked

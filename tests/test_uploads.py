@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from maskwell.sources.uploads import header_names, parse_body
+from pyspark.sql import functions as F
+
 from maskwell.plans import uploads
+from maskwell.sources.uploads import header_names, parse_body
 
 
 def test_quotes_bom_crlf_and_blank_lines():
@@ -81,3 +83,31 @@ def test_upload_scores_follow_profiles(spark, odd):
         assert s["deductions"] == 10 * high + 5 * medium
         assert s["score"] == max(0, 100 - s["deductions"])
         assert s["n_columns"] == len(cols)
+
+
+def test_masked_files_round_trip(spark, tmp_path):
+    # Made-up files: one large enough to span several tasks, one with quotes.
+    import csv
+    import io
+    import os
+
+    big = "patient_id,Phone Number,notes\n" + "".join(
+        f"{i},(555) 123-{1000 + i % 9000},\"line {i}, ok\"\n" for i in range(3000))
+    small = 'name,zip\n"Lee, Ann",02134\nBo,NA\n'
+    df = spark.createDataFrame([(1, "a/big.csv", big), (2, "b/small.csv", small)],
+                               "upload_id long, file_name string, body string")
+    df = df.withColumn("uploaded_at", F.current_timestamp())
+    out = str(tmp_path / "run")
+    masked = uploads.deidentify_uploads(spark, df, "full", out=out)
+    for uid, body in ((1, big), (2, small)):
+        folder = f"{out}/files/upload_id={uid}"
+        parts = sorted(p for p in os.listdir(folder) if p.endswith(".txt"))
+        text = "".join(open(f"{folder}/{p}").read() for p in parts)
+        rows = list(csv.reader(io.StringIO(text)))
+        names, raw_rows = parse_body(body)
+        assert rows[0] == names
+        assert len(rows) == len(raw_rows) + 1
+        cells = {(r["row_no"], r["ordinal"]): r["value"]
+                 for r in masked.where(F.col("upload_id") == uid).collect()}
+        for row_no, row in enumerate(rows[1:], start=1):
+            assert row == [cells[(row_no, i + 1)] or "" for i in range(len(names))]
