@@ -86,6 +86,20 @@ def pk_violations(df: DataFrame, key: str) -> DataFrame:
         counts[key], "n_rows", "n_versions")
 
 
+def lookup_join(child: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join of ``child`` to ``lookup`` (one row per non-null ``key``).
+
+    Rows whose key is null can match nothing, and in a hash join they would
+    all meet in one task; they skip the join and get null lookup columns.  A
+    hot non-null key meets a single lookup row, and adaptive execution splits
+    its partition."""
+    extra = [f for f in lookup.schema.fields if f.name != key]
+    matched = child.where(F.col(key).isNotNull()).join(lookup, key, "left")
+    unmatched = child.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)
+
+
 def fk_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null ``fk`` matches no ``pk`` of the parent.
 

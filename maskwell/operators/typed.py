@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maskwell.functions.dates import is_bad_date, parse_date
-from maskwell.operators.integrity import fit_length, surrogate_keys, too_long
+from maskwell.operators.integrity import fit_length, lookup_join, surrogate_keys, too_long
 
 PATIENT_LENGTHS = {"first_name": 50, "last_name": 50, "ssn": 11, "gender": 50, "address": 100,
                    "city": 25, "state": 2, "zip": 10, "phone": 25}
@@ -102,7 +102,7 @@ def _check_child(child: DataFrame, patients: DataFrame, order_key: str, id_name:
     numbered = surrogate_keys(child, order_key, id_name)
     for old, new in renames.items():
         numbered = numbered.withColumnRenamed(old, new)
-    df = numbered.join(_patient_keys(patients), "patient_id", "left")
+    df = lookup_join(numbered, _patient_keys(patients), "patient_id")
     orphan = F.col("patient_id").isNotNull() & F.col("__known").isNull()
     checks = [("patient_id_orphan", orphan)] + _rule_checks(lengths, date_column)
     keep = [c for c in numbered.columns]

@@ -29,7 +29,7 @@ from maskwell.functions.dates import parse_date
 from maskwell.functions.text import as_text, present, strip
 from maskwell.functions import masks
 from maskwell.operators import detect, policy
-from maskwell.operators.integrity import too_long
+from maskwell.operators.integrity import lookup_join, too_long
 
 
 def file_stream(spark: SparkSession, source: str, glob: str, schema: T.StructType,
@@ -69,7 +69,7 @@ def stream_deidentify(spark: SparkSession, source: str, glob: str, schema: T.Str
 def visit_lines(batch: DataFrame, known: DataFrame, accepted: DataFrame) -> DataFrame:
     """Check visit lines against the patient lookups and build their published
     columns; ``reasons`` is empty for an accepted line."""
-    j = (batch.join(known, "patient_id", "left").join(accepted, "patient_id", "left"))
+    j = lookup_join(lookup_join(batch, known, "patient_id"), accepted, "patient_id")
     orphan = F.col("patient_id").isNotNull() & F.col("__known").isNull()
     date = parse_date(F.col("admissions_date"))
     checks = [("patient_id_orphan", orphan),

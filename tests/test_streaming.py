@@ -62,3 +62,20 @@ def test_pattern_counts_restart(spark, small, tmp_path):
     got = rows_of(spark.read.parquet(str(tmp_path / "out/rates")))
     exact = detect.pattern_rates([raw_table(spark, small, "intake_forms")], sample_size=None)
     assert got == rows_of(exact.select("column_name", "category", "n_values", "n_matches", "hit"))
+
+
+def test_published_visits_match_batch_view(spark, odd):
+    # The stream tokens the line number itself; the batch view tokens the
+    # serial record id.  Map one to the other, then the rows must agree.
+    from pyspark.sql import functions as F
+
+    from maskwell.plans import streams, warehouse
+
+    streamed = streams.stream_publish_medical_records(spark, odd)
+    batch = warehouse.analytics_medical_records(spark, odd)
+    ids = warehouse.surrogate_record_ids(spark, odd).select(
+        F.sha2(F.col("record_id").cast("string"), 256).alias("record_token"),
+        F.sha2(F.col("line_no").cast("string"), 256).alias("line_token"))
+    expected = batch.join(ids, "record_token").select(
+        F.col("line_token").alias("record_token"), *[c for c in batch.columns if c != "record_token"])
+    assert rows_of(streamed) == rows_of(expected)
