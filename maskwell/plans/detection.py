@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from maskwell.functions import rules
 from maskwell.operators import approx, detect, policy, report, scoring
-from maskwell.sources.tables import RAW_TABLES, RECORD_TABLES, raw_tables, read_table
+from maskwell.sources.tables import ORDER_KEYS, RAW_TABLES, RECORD_TABLES, raw_tables, read_table
 
 
 def local_profile(prof: DataFrame) -> DataFrame:
@@ -144,3 +144,40 @@ def compliance_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report as data for every record table and mode."""
     prof = local_profile(detect.profile(raw_tables(spark, folder, RECORD_TABLES)))
     return report.compliance_report(prof, table_row_counts(spark, folder, RECORD_TABLES), rules.MODES)
+
+
+# ---- reference SQL -------------------------------------------------------------
+#
+# Standard SQL, runnable on DuckDB over the raw tables registered under their
+# names, stating what value_sample returns for the declared raw layouts.
+
+RAW_LAYOUTS = {
+    "patients": ("patient_id", "first_name", "last_name", "ssn", "dob", "gender", "address",
+                 "city", "state", "zip", "phone"),
+    "medical_records": ("line_no", "patient_id", "admissions_date", "diagnosis", "medication",
+                        "pcp"),
+    "insurance": ("line_no", "patient_id", "provider", "member_id", "group_number",
+                  "policy_effective_date"),
+    "intake_forms": ("form_id", "patient_id", "submitted_at", "received_at", "email",
+                     "contact_number", "portal_url", "ip_addr", "device_serial", "mrn",
+                     "emergency_contact", "ethnicity", "nursing_unit", "license_plate",
+                     "last_updated", "notes"),
+    "uploads": ("upload_id", "file_name", "uploaded_at", "body"),
+}
+
+
+def _sample_sql(table: str, order_key: str, columns) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in rules.MISSING_TOKENS)
+    cells = "\n    UNION ALL\n    ".join(
+        f"SELECT '{c}' AS column_name, {order_key} AS o, CAST({c} AS VARCHAR) AS value FROM {table}"
+        for c in columns)
+    return (f"SELECT '{table}' AS table_name, column_name, CAST(position AS INTEGER) AS position, value\n"
+            f"FROM (SELECT column_name, value, row_number() OVER (PARTITION BY column_name\n"
+            f"             ORDER BY o NULLS FIRST, value) AS position\n"
+            f"      FROM ({cells})\n"
+            f"      WHERE value IS NOT NULL AND value <> '' AND value NOT IN ({tokens}))\n"
+            f"WHERE position <= {rules.SAMPLE_SIZE}")
+
+
+VALUE_SAMPLE_SQL = "\nUNION ALL\n".join(
+    _sample_sql(t, ORDER_KEYS[t], cols) for t, cols in RAW_LAYOUTS.items())

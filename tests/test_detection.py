@@ -88,3 +88,13 @@ def test_sample_vs_full_finds_long_keys(spark, small):
     rows = detection.sample_vs_full_disagreement(spark, small).collect()
     for r in rows:
         assert (r["sampled_types"], r["sampled_confidence"]) != (r["full_types"], r["full_confidence"])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_value_sample_matches_sql(spark, request, which):
+    from helpers import duck, rows_of, sorted_rows
+
+    folder = request.getfixturevalue(which)
+    con = duck(folder, detection.RAW_LAYOUTS)
+    expected = sorted_rows(con.execute(detection.VALUE_SAMPLE_SQL).fetchall())
+    assert rows_of(detection.value_sample(spark, folder)) == expected
