@@ -22,19 +22,25 @@ DATE_LAYOUTS = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.coalesce(*[F.when(text.rlike(rx), F.regexp_extract(text, rx, groups[group]).cast("int"))
-                        for rx, groups in DATE_LAYOUTS])
+# Canonical form every accepted layout is rewritten to before the strict parse.
+CANONICAL_FORMAT = "yyyy-M-d"
 
 
-def parse_date(text: Column) -> Column:
-    """The calendar date written in ``text``, or null when it is not one."""
+def canonical(text: Column) -> Column:
+    """``yyyy-m-d`` text of the first layout the trimmed text matches, else null."""
     t = F.trim(text)
-    y, m, d = _part(t, 0), _part(t, 1), _part(t, 2)
-    month_ok = y.between(1, 9999) & m.between(1, 12)
-    first = F.make_date(F.when(month_ok, y), F.when(month_ok, m), F.lit(1))
-    day_ok = month_ok & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(day_ok, F.make_date(y, m, d))
+    return F.coalesce(*[F.when(t.rlike(rx), F.regexp_replace(t, rx, f"${y}-${m}-${d}"))
+                        for rx, (y, m, d) in DATE_LAYOUTS])
+
+
+def parse_date(text: Column) -> Column:
+    """The calendar date written in ``text``, or null when it is not one.
+
+    Each layout is tested once, the matching one rewrites the text to one
+    canonical layout, and that is parsed strictly, so a day that does not
+    exist in its month gives null; year 0 is not a year."""
+    c = canonical(text)
+    return F.when(~c.startswith("0000"), F.try_to_date(c, CANONICAL_FORMAT))
 
 
 def is_bad_date(text: Column) -> Column:
