@@ -183,14 +183,14 @@ def write_typed(checked: typed.Checked, out: str) -> tuple[DataFrame, DataFrame]
     """Write the flagged rows once, then split them into the typed table and its
     quarantine; returns (accepted, counts)."""
     spark = checked.df.sparkSession
-    checked.df.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.df.write.parquet(f"{out}/checked")
     flagged = typed.Checked(spark.read.parquet(f"{out}/checked"), checked.columns, checked.lengths,
                             checked.date_column)
-    flagged.accepted().write.mode("overwrite").parquet(f"{out}/typed")
-    flagged.rejected().write.mode("overwrite").parquet(f"{out}/quarantine")
+    flagged.accepted().write.parquet(f"{out}/typed")
+    flagged.rejected().write.parquet(f"{out}/quarantine")
     counts = flagged.df.agg(F.count_if(F.size("reasons") == 0).alias("n_accepted"),
                             F.count_if(F.size("reasons") > 0).alias("n_rejected"))
-    counts.write.mode("overwrite").json(f"{out}/counts")
+    counts.write.json(f"{out}/counts")
     return spark.read.parquet(f"{out}/typed"), spark.read.json(f"{out}/counts")
 
 
@@ -250,17 +250,30 @@ def _namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def _save(df: DataFrame, table: str, location: str) -> None:
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
+    """Write ``df`` to a new ``location`` and point ``table`` at it.
+
+    Earlier versions of the table are external tables at their own run
+    folders; dropping their catalog entry leaves their files in place, so a
+    rerun never deletes data.  A managed table of the same name is refused."""
+    spark = df.sparkSession
+    df.write.parquet(location)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; not replacing it")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")
 
 
 def publish_analytics_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three exports into typed tables with quarantines, build the
     three masked analytics tables and publish them in their own namespace.
-    A rerun replaces every output whole."""
+    Each run writes a new folder and repoints the tables at it, so a rerun
+    replaces what the tables show without deleting earlier files."""
     root = f"{output_root(spark)}/warehouse"
-    typed_root, pub_root = f"{root}/typed", f"{root}/analytics"
-    _namespace(spark, TYPED_NAMESPACE, typed_root)
-    _namespace(spark, ANALYTICS_NAMESPACE, pub_root)
+    _namespace(spark, TYPED_NAMESPACE, f"{root}/typed")
+    _namespace(spark, ANALYTICS_NAMESPACE, f"{root}/analytics")
+    run = run_folder(spark, "warehouse/runs")
+    typed_root, pub_root = f"{run}/typed", f"{run}/analytics"
     loaded = {}
     for name in ("patients", "medical_records", "insurance"):
         accepted, _ = write_typed(_checked(spark, folder, name), f"{typed_root}/{name}_load")

@@ -92,7 +92,11 @@ PUBLISHED_VISIT_COLUMNS = ("record_token", "patient_token", "admissions_period",
 def stream_publish_visits(spark: SparkSession, source: str, glob: str, schema: T.StructType,
                           known_ids: DataFrame, accepted_ids: DataFrame, out: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True):
-    """Publish masked visit lines as they arrive, quarantining bad ones."""
+    """Publish masked visit lines as they arrive, quarantining bad ones.
+
+    Each micro-batch writes the folders ``batch=<id>`` of its own id; a batch
+    replayed after a failure rewrites only those folders, which this stream
+    made, so the output holds every line exactly once."""
     known = known_ids.select("patient_id", F.lit(True).alias("__known"))
     accepted = accepted_ids.select("patient_id", F.lit(True).alias("__accepted"))
     raw_cols = [f.name for f in schema.fields]
