@@ -42,3 +42,39 @@ def test_sections_per_table_and_mode(parts):
                 d = deltas[(t, mode)]
                 assert score["after_score"] == str(d["after_score"])
                 assert score["delta"] == f"{d['delta']:+d}"
+
+
+def _first_rule(types, confidence, name, mode):
+    """The first matching row of the rule table, as (order, rule)."""
+    low = name.lower()
+    ids = {"Unique ID", "Health Plan ID", "Medical Record #", "Account Number"}
+    if "SSN" in types:
+        return 1, "mask_ssn"
+    if "Phone/Fax" in types:
+        return 2, "mask_phone"
+    if "Date" in types:
+        return 3, "date_to_year"
+    if "Name" in types:
+        return 4, "name_initial" if mode == "generalize" else "redact"
+    if "ZIP" in types:
+        return 5, "zip_prefix"
+    if "Geographic" in types:
+        if mode == "full" or "addr" in low or "street" in low:
+            return 6, "redact"
+        keep = any(w in low for w in ("city", "town", "municipality"))
+        return 6, "keep" if keep else "redact"
+    if ids & set(types):
+        return 7, "short_token" if mode == "generalize" else "full_token"
+    if confidence == "High":
+        return 8, "unchanged" if mode == "generalize" else "redact"
+    return 9, "unchanged"
+
+
+def test_policy_is_first_matching_rule(spark, odd):
+    prof = detection.column_profile(spark, odd).where("table_name != 'uploads'").collect()
+    want = {(p["table_name"], p["column_name"], mode): _first_rule(p["phi_types"], p["confidence"],
+                                                                   p["column_name"], mode)
+            for p in prof if p["flagged"] for mode in ("generalize", "full")}
+    got = {(r["table_name"], r["column_name"], r["mode"]): (r["rule_order"], r["rule"])
+           for r in detection.deid_policy(spark, odd).collect()}
+    assert got == want
