@@ -250,13 +250,17 @@ def _namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def _save(df: DataFrame, table: str, location: str) -> None:
-    """Write ``df`` to a new ``location`` and point ``table`` at it.
+    """Write ``df`` to a new ``location`` and point ``table`` at it."""
+    df.write.parquet(location)
+    _register(df.sparkSession, table, location)
+
+
+def _register(spark: SparkSession, table: str, location: str) -> None:
+    """Point ``table`` at the Parquet folder ``location``.
 
     Earlier versions of the table are external tables at their own run
     folders; dropping their catalog entry leaves their files in place, so a
     rerun never deletes data.  A managed table of the same name is refused."""
-    spark = df.sparkSession
-    df.write.parquet(location)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table; not replacing it")
@@ -276,8 +280,8 @@ def publish_analytics_layer(spark: SparkSession, folder: str) -> DataFrame:
     typed_root, pub_root = f"{run}/typed", f"{run}/analytics"
     loaded = {}
     for name in ("patients", "medical_records", "insurance"):
-        accepted, _ = write_typed(_checked(spark, folder, name), f"{typed_root}/{name}_load")
-        _save(accepted, f"{TYPED_NAMESPACE}.{name}", f"{typed_root}/{name}")
+        write_typed(_checked(spark, folder, name), f"{typed_root}/{name}")
+        _register(spark, f"{TYPED_NAMESPACE}.{name}", f"{typed_root}/{name}/typed")
         loaded[name] = spark.table(f"{TYPED_NAMESPACE}.{name}")
     published = {
         "analytics_patients": views.patients_view(loaded["patients"]),

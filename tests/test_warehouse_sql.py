@@ -31,3 +31,17 @@ def test_matches_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     expected = sorted_rows(duck(folder, TABLES).execute(sql).fetchall())
     assert rows_of(query(spark, folder)) == expected
+
+
+def test_publish_twice_matches_views(spark, small):
+    for _ in range(2):
+        counts = {r["table_name"]: r["n_rows"]
+                  for r in warehouse.publish_analytics_layer(spark, small).collect()}
+    for name, view in (("analytics_patients", warehouse.analytics_patients),
+                       ("analytics_medical_records", warehouse.analytics_medical_records),
+                       ("analytics_insurance", warehouse.analytics_insurance)):
+        published = spark.table(f"{warehouse.ANALYTICS_NAMESPACE}.{name}")
+        assert rows_of(published) == rows_of(view(spark, small))
+        assert counts[name] == published.count()
+    typed = spark.table(f"{warehouse.TYPED_NAMESPACE}.patients")
+    assert rows_of(typed) == rows_of(warehouse.load_patients_typed(spark, small))
