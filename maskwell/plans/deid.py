@@ -40,13 +40,22 @@ def resolve_policy(prof: DataFrame, mode: str, pinned: Mapping[str, str] | None
     return rules_
 
 
+def profiles(tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """Local profiles of several tables, computed in one job."""
+    prof = local_profile(detect.profile(list(tables)))
+    return {t.name: prof.where(F.col("table_name") == t.name) for t in tables}
+
+
 def mask_table(table: Table, mode: str, pinned: Mapping[str, str] | None = None,
-               keep_order: bool = False) -> tuple[DataFrame, DataFrame]:
+               keep_order: bool = False, prof: DataFrame | None = None
+               ) -> tuple[DataFrame, DataFrame]:
     """Masked rows of a table (lazy) and its profile (local).
 
     ``keep_order`` appends the table's order key as ``__source_order`` so that
-    masked output can be re-scanned in source-row order."""
-    prof = local_profile(detect.profile([table]))
+    masked output can be re-scanned in source-row order.  ``prof`` is the
+    table's local profile when it is already known."""
+    if prof is None:
+        prof = local_profile(detect.profile([table]))
     rules_ = resolve_policy(prof, mode, pinned)
     carry = ()
     df = table.df
@@ -69,9 +78,10 @@ def write_outputs(masked: DataFrame, prof: DataFrame, name: str, mode: str, out:
 
 
 def deidentify_table(spark: SparkSession, table: Table, mode: str, out: str | None = None,
-                     pinned: Mapping[str, str] | None = None) -> DataFrame:
+                     pinned: Mapping[str, str] | None = None,
+                     prof: DataFrame | None = None) -> DataFrame:
     """Profile, score, transform and write one table; return the masked rows."""
-    masked, prof = mask_table(table, mode, pinned)
+    masked, prof = mask_table(table, mode, pinned, prof=prof)
     out = out or run_folder(spark, f"deid_{mode}_{table.name}")
     return write_outputs(masked, prof, table.name, mode, out)
 
@@ -155,10 +165,13 @@ def deid_full_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
     the full token in all three, so the masked tables still join.  Returns the
     row count per (table, patient token) over the three written outputs."""
     root = run_folder(spark, "deid_full_linked")
+    tables = [raw_table(spark, folder, name) for name in LINKED_TABLES]
+    profs = profiles(tables)
     parts = []
-    for name in LINKED_TABLES:
-        written = deidentify_table(spark, raw_table(spark, folder, name), "full",
-                                   out=f"{root}/{name}", pinned={"patient_id": "full_token"})
+    for t in tables:
+        name = t.name
+        written = deidentify_table(spark, t, "full", out=f"{root}/{name}",
+                                   pinned={"patient_id": "full_token"}, prof=profs[name])
         parts.append(written.select(F.lit(name).alias("table_name"),
                                     F.col("patient_id").alias("patient_token")))
     return (reduce(DataFrame.unionByName, parts)
@@ -168,10 +181,12 @@ def deid_full_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
 # ---- re-scans of masked output ----------------------------------------------
 
 def _rescan(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    raw = [raw_table(spark, folder, name) for name in RECORD_TABLES]
+    profs = profiles(raw)
     tables = []
-    for name in RECORD_TABLES:
-        t = raw_table(spark, folder, name)
-        masked, _ = mask_table(t, mode, keep_order=True)
+    for t in raw:
+        name = t.name
+        masked, _ = mask_table(t, mode, keep_order=True, prof=profs[name])
         tables.append(Table(name, masked, (SOURCE_ORDER,), tuple(f.name for f in t.profiled())))
     return detect.profile(tables, values_only=True, missing_is_null_only=True)
 
