@@ -78,3 +78,27 @@ def test_policy_is_first_matching_rule(spark, odd):
     got = {(r["table_name"], r["column_name"], r["mode"]): (r["rule_order"], r["rule"])
            for r in detection.deid_policy(spark, odd).collect()}
     assert got == want
+
+
+def test_audit_and_summary_follow_profile(spark, odd):
+    from maskwell.plans import deid
+
+    prof = detection.column_profile(spark, odd).collect()
+    summary = {r["table_name"]: r for r in detection.dataset_summary(spark, odd).collect()}
+    for name in ("patients", "medical_records", "insurance", "intake_forms", "uploads"):
+        cols = [p for p in prof if p["table_name"] == name]
+        n_rows = spark.read.parquet(f"{odd}/{name}.parquet").count()
+        s = summary[name]
+        assert (s["n_rows"], s["n_columns"], s["n_flagged"]) == (
+            n_rows, len(cols), sum(p["flagged"] for p in cols))
+    audit = deid.audit_patients(spark, odd).collect()
+    assert len(audit) == 1
+    a = audit[0]
+    cols = [p for p in prof if p["table_name"] == "patients"]
+    high = sum(p["confidence"] == "High" for p in cols)
+    medium = sum(p["confidence"] == "Medium" for p in cols)
+    assert (a["table_name"], a["n_columns"], a["high_count"], a["medium_count"]) == (
+        "patients", 11, high, medium)
+    assert a["n_rows"] == summary["patients"]["n_rows"]
+    assert a["deductions"] == 10 * high + 5 * medium
+    assert a["score"] == max(0, 100 - a["deductions"])
