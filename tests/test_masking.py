@@ -13,6 +13,7 @@ from maskwell.functions import rules
 from maskwell.operators import detect
 from maskwell.operators.detect import Table
 from maskwell.plans import deid
+from maskwell.sources.tables import raw_table
 
 from helpers import sorted_rows
 
@@ -148,3 +149,21 @@ def test_job_writes_csv_and_report(spark, table, tmp_path):
     assert {r["mode"] for r in report.select("mode").distinct().collect()} == {"full"}
     findings = {r["item"] for r in report.where("section = 'finding'").collect()}
     assert findings == FLAGGED
+
+
+def test_full_mode_exposure_matches_brute_force(spark, odd):
+    import pandas as pd
+
+    raw = pd.read_parquet(f"{odd}/patients.parquet")
+    masked, _ = deid.mask_table(raw_table(spark, odd, "patients"), "full")
+    out = masked.toPandas()
+    want = {}
+    for col in raw.columns:
+        seen = {str(v) for v in raw[col] if v is not None and not (isinstance(v, float) and pd.isna(v))
+                and not _missing(str(v))}
+        vals = [v for v in out[col] if v is not None]
+        want[col] = (len(vals), sum(v in seen for v in vals))
+    got = {r["column_name"]: (r["n_rows_nonnull"], r["n_exposed"])
+           for r in deid.exposure_check_full_mode(spark, odd).collect()}
+    assert got == want
+    assert got["gender"][0] == got["gender"][1]  # unchanged column
