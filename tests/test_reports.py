@@ -102,3 +102,18 @@ def test_audit_and_summary_follow_profile(spark, odd):
     assert a["n_rows"] == summary["patients"]["n_rows"]
     assert a["deductions"] == 10 * high + 5 * medium
     assert a["score"] == max(0, 100 - a["deductions"])
+
+
+def test_action_categories_follow_profile(spark, odd):
+    prof = {(p["table_name"], p["column_name"]): list(p["phi_types"])
+            for p in detection.column_profile(spark, odd).collect() if p["flagged"]}
+    ids = {"Unique ID", "Health Plan ID", "Medical Record #", "Account Number"}
+    for r in detection.column_actions_generalize(spark, odd).collect():
+        types = prof[(r["table_name"], r["column_name"])]
+        want = [c for c in ("SSN", "Phone/Fax", "Date", "Name", "ZIP", "Geographic") if c in types]
+        want += ["ID"] if ids & set(types) else []
+        assert list(r["treatments"]) == (want or ["generic"])
+    for r in detection.column_actions_audit(spark, odd).collect():
+        types = prof[(r["table_name"], r["column_name"])]
+        first = [c for c in ("SSN", "Name", "Date", "Phone/Fax", "ZIP", "Geographic") if c in types]
+        assert r["advice_for"] == (first[0] if first else "generic")
