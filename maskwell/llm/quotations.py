@@ -68,7 +68,8 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
         ahead = stored(joined.select("c", "t", "reply_to", F.coalesce("further", "thread").alias("thread"),
                                      (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")),
                        "quotations_threads")
-    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: F.btrim(p["body"])), "\n\n")
+    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: F.regexp_replace(p["body"], r"^\s+|\s+$", "")),
+                       "\n\n")
     return rows.join(ahead, ["c", "t"], "left").select(
         F.col("c").alias(conversation), F.col("t").alias(turn), own.alias("text"), "reply_to",
         F.coalesce("thread", "t").alias("thread"), F.coalesce("level", F.lit(0)).alias("level"))
