@@ -28,7 +28,7 @@ def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def upload_profile(parsed: DataFrame) -> DataFrame:
     """Column profile of every file: ``upload_id, ordinal, column_name,
     phi_types, methods, confidence, flagged``."""
-    return detect.grouped_profile(parsed, KEYS, "row_no")
+    return detect.grouped_profile(parsed.where("column_name is not null"), KEYS, "row_no")
 
 
 def csv_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +67,13 @@ def risk_of(parsed: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def upload_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Exposure score and grade of every uploaded file, with its size."""
+    """Exposure score and grade of every uploaded file, with its size; also written as one
+    report for each file."""
     uploads = read_table(spark, folder, "uploads")
-    return risk_of(up.parse_uploads(uploads), uploads)
+    risks = risk_of(up.parse_uploads(uploads), uploads)
+    out = run_folder(spark, "upload_reports")
+    risks.write.partitionBy("upload_id").json(out)
+    return spark.read.schema(risks.schema).json(out).select(risks.columns)
 
 
 def mask_cells(parsed: DataFrame, mode: str = "full") -> DataFrame:
@@ -95,8 +99,9 @@ def csv_lines(header: DataFrame, cells: DataFrame) -> DataFrame:
     per_row = both.groupBy("upload_id", "row_no").agg(
         F.sort_array(F.collect_list(F.struct("ordinal", _quoted(F.col("value")).alias("f"))))
         .alias("fields"))
-    return per_row.select("upload_id", "row_no",
-                          F.array_join(F.transform("fields", lambda x: x["f"]), ",").alias("value"))
+    line = F.array_join(F.transform("fields", lambda x: x["f"]), ",")
+    # readers skip blank lines, so a row of one missing cell is written as an empty quoted field
+    return per_row.select("upload_id", "row_no", F.when(line == "", '""').otherwise(line).alias("value"))
 
 
 def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "full",
@@ -107,16 +112,25 @@ def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "ful
     Lines are range-partitioned on ``(upload_id, row_no)``, so a very large
     file is split over several tasks in row order; its folder then holds
     several part files whose names follow that order, and reading them in name
-    order gives the file."""
+    order gives the file.  Fields beyond a file's header are redacted and
+    counted in its report.  Raw cells go to a folder of their own, never under
+    ``out``."""
     out = out or run_folder(spark, f"uploads_{mode}")
-    up.parse_uploads(uploads).write.parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
+    raw = run_folder(spark, "uploads_raw")
+    up.parse_uploads(uploads).write.parquet(raw)
+    parsed = spark.read.parquet(raw)
     mask_cells(parsed, mode).write.parquet(f"{out}/cells")
     masked = spark.read.parquet(f"{out}/cells")
-    lines = csv_lines(parsed.where(F.col("row_no") == 0), masked)
+    extra = parsed.where("row_no > 0 and column_name is null")
+    redacted = extra.select("upload_id", "row_no", "ordinal", F.when(
+        F.col("value").isNotNull(), "REDACTED").alias("value"))
+    cells = masked.select("upload_id", "row_no", "ordinal", "value").union(redacted)
+    lines = csv_lines(parsed.where(F.col("row_no") == 0), cells)
     (lines.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
      .select("upload_id", "value").write.partitionBy("upload_id").text(f"{out}/files"))
-    risk_of(parsed, uploads).write.partitionBy("upload_id").json(f"{out}/reports")
+    extra_fields = extra.groupBy("upload_id").agg(F.count("value").alias("n_extra_fields"))
+    (risk_of(parsed, uploads).join(extra_fields, "upload_id", "left").fillna(0, ["n_extra_fields"])
+     .write.partitionBy("upload_id").json(f"{out}/reports"))
     return masked
 
 

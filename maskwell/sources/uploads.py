@@ -7,8 +7,8 @@ File rules: a leading byte-order mark is dropped; lines end in LF or CRLF;
 fields are split on commas; a field in double quotes may hold commas, line
 breaks and doubled quotes; blank lines are skipped; the first line names the
 columns, and a repeated name becomes ``name.1``, ``name.2`` in order of
-appearance; a short row is padded with missing cells and fields beyond the
-header are dropped; an empty cell or a missing-value token is null.
+appearance; a short row is padded with missing cells; fields beyond the header
+have no column name; an empty cell or a missing-value token is null.
 
 Parsing one file is a small per-row helper (Python's ``csv`` module inside
 ``mapInPandas``, Arrow-batched); everything after it - sampling, profiling,
@@ -32,6 +32,8 @@ PARSED_SCHEMA = ("upload_id long, row_no long, ordinal int, column_name string,
 
 # Cells per output batch handed back to Spark.
 _BATCH_CELLS = 100_000
+# Python's reader refuses fields over 128 KiB by default; a text in Spark ends at 2 GiB.
+LONGEST_FIELD = 2**31 - 1
 
 
 def header_names(raw: list[str]) -> list[str]:
@@ -49,7 +51,10 @@ def header_names(raw: list[str]) -> list[str]:
 
 
 def parse_body(body: str, missing=frozenset(rules.MISSING_TOKENS)):
-    """Parse one file; returns ``(names, rows)`` with missing cells as None."""
+    """Parse one file; returns ``(names, rows)`` with missing cells as None.
+
+    A row is as long as the header at least, and longer where it has more fields."""
+    csv.field_size_limit(LONGEST_FIELD)
     if body.startswith("﻿"):
         body = body[1:]
     reader = csv.reader(io.StringIO(body, newline=""))
@@ -62,7 +67,7 @@ def parse_body(body: str, missing=frozenset(rules.MISSING_TOKENS)):
             names = header_names(fields)
             continue
         width = len(names)
-        cells = [f if f != "" and f not in missing else None for f in fields[:width]]
+        cells = [f if f != "" and f not in missing else None for f in fields]
         cells += [None] * (width - len(cells))
         rows.append(cells)
     return (names or []), rows
@@ -92,7 +97,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     cols["upload_id"].append(upload_id)
                     cols["row_no"].append(i)
                     cols["ordinal"].append(j + 1)
-                    cols["column_name"].append(names[j])
+                    cols["column_name"].append(names[j] if j < len(names) else None)
                     cols["value"].append(value)
                     cols["n_rows"].append(None)
                 if len(cols["value"]) >= _BATCH_CELLS:
@@ -110,15 +115,6 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def csv_cells(parsed: DataFrame) -> DataFrame:
-    """Data cells only: ``upload_id, row_no, ordinal, column_name, value``."""
-    return parsed.where(F.col("row_no") > 0).select("upload_id", "row_no", "ordinal", "column_name",
+    """Data cells under a header: ``upload_id, row_no, ordinal, column_name, value``."""
+    return parsed.where("row_no > 0 and column_name is not null").select("upload_id", "row_no", "ordinal", "column_name",
                                                     "value")
-
-
-def csv_field(value) -> str:
-    """Quote one field for CSV output when it needs quoting."""
-    if value is None:
-        return ""
-    if any(ch in value for ch in ',"\r\n'):
-        return '"' + value.replace('"', '""') + '"'
-    return value

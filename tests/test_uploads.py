@@ -111,3 +111,19 @@ def test_masked_files_round_trip(spark, tmp_path):
                  for r in masked.where(F.col("upload_id") == uid).collect()}
         for row_no, row in enumerate(rows[1:], start=1):
             assert row == [cells[(row_no, i + 1)] or "" for i in range(len(names))]
+
+
+def test_long_fields_extra_fields_and_single_columns_stay(spark, tmp_path):
+    # Made-up files.
+    files = [(1, f"name,zip\nBo,02134,{'x' * 200_000},555-123-4567\nAl,02135\n"), (2, "notes\nfirst\nNA\nlast\n")]
+    df = spark.createDataFrame([(i, f"{i}.csv", b) for i, b in files], "upload_id long, file_name string, body string")
+    out = f"{tmp_path}/run"
+    uploads.deidentify_uploads(spark, df.withColumn("uploaded_at", F.current_timestamp()), "full", out=out)
+    lines = lambda i: [r[0] for r in spark.read.text(f"{out}/files/upload_id={i}").collect()]
+    assert sorted(x.count("REDACTED") for x in lines(1))[-1] >= 2 and len(lines(1)) == 3
+    assert len(lines(2)) == 4 and '""' in lines(2)
+    reports = {r["upload_id"]: r["n_extra_fields"] for r in spark.read.json(f"{out}/reports").collect()}
+    assert reports == {1: 2, 2: 0}
+    everything = spark.read.text(out, recursiveFileLookup=True, pathGlobFilter="*.txt").collect()
+    assert not any("555-123-4567" in r[0] or "xxx" in r[0] for r in everything)
+    assert not (tmp_path / "run" / "parsed").exists()
