@@ -14,13 +14,19 @@ from maskwell.sources.tables import raw_table, read_table
 from maskwell.streaming import jobs
 
 
+def _pattern(table: str) -> str:
+    """A table's name as a pattern: Spark streams from a pattern whether it matches a single
+    file or a folder of part files, but takes a plain path for a folder."""
+    return f"{table}.parque[t]"
+
+
 def stream_deid_intake_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Mask intake forms as a stream with a Full policy resolved and saved in advance."""
     root = run_folder(spark, "stream_deid_intake_forms")
     table = raw_table(spark, folder, "intake_forms")
     rules_ = resolve_policy(local_profile(detect.profile([table])), "full")
     jobs.save_policy(spark, rules_, "full", f"{root}/policy")
-    q = jobs.stream_deidentify(spark, folder, "intake_forms.parquet", table.df.schema,
+    q = jobs.stream_deidentify(spark, folder, _pattern("intake_forms"), table.df.schema,
                                f"{root}/policy", f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")
@@ -35,7 +41,7 @@ def stream_publish_medical_records(spark: SparkSession, folder: str) -> DataFram
     typed.check_patients(patients).accepted().select("patient_id").write.parquet(
         f"{root}/lookup/accepted")
     schema = read_table(spark, folder, "medical_records").schema
-    q = jobs.stream_publish_visits(spark, folder, "medical_records.parquet", schema,
+    q = jobs.stream_publish_visits(spark, folder, _pattern("medical_records"), schema,
                                    spark.read.parquet(f"{root}/lookup/known"),
                                    spark.read.parquet(f"{root}/lookup/accepted"),
                                    f"{root}/out", f"{root}/checkpoint")
@@ -47,7 +53,7 @@ def stream_pattern_rates_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Running value-pattern counts per intake column, kept as forms arrive."""
     root = run_folder(spark, "stream_pattern_rates_intake")
     schema = read_table(spark, folder, "intake_forms").schema
-    q = jobs.stream_pattern_counts(spark, folder, "intake_forms.parquet", schema, f"{root}/out",
+    q = jobs.stream_pattern_counts(spark, folder, _pattern("intake_forms"), schema, f"{root}/out",
                                    f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out/rates")

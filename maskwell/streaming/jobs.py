@@ -34,11 +34,11 @@ from maskwell.operators.integrity import lookup_join, too_long
 
 def file_stream(spark: SparkSession, source: str, glob: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``source`` matching ``glob`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet files, and folders of them, of ``source`` matching ``glob`` as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/{glob}")
 
 
 def save_policy(spark: SparkSession, rules_: Mapping[str, str], mode: str, path: str) -> None:

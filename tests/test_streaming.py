@@ -79,3 +79,13 @@ def test_published_visits_match_batch_view(spark, odd):
     expected = batch.join(ids, "record_token").select(
         F.col("line_token").alias("record_token"), *[c for c in batch.columns if c != "record_token"])
     assert rows_of(streamed) == rows_of(expected)
+
+
+def test_streams_read_tables_of_several_part_files(spark, small, tmp_path):
+    from maskwell.plans import streams
+
+    for table in ("intake_forms", "medical_records", "patients"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (streams.stream_deid_intake_forms, streams.stream_publish_medical_records,
+                streams.stream_pattern_rates_intake):
+        assert sorted(map(repr, job(spark, str(tmp_path)).collect())) == sorted(map(repr, job(spark, small).collect()))
