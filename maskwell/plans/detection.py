@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from maskwell.functions import rules
 from maskwell.operators import approx, detect, policy, report, scoring
+from maskwell.session import run_folder
 from maskwell.sources.tables import ORDER_KEYS, RAW_TABLES, RECORD_TABLES, raw_tables, read_table
 
 
@@ -141,9 +142,12 @@ def column_actions_full(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compliance_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report as data for every record table and mode."""
+    """The report as data for every record table and mode, written as a table."""
     prof = local_profile(detect.profile(raw_tables(spark, folder, RECORD_TABLES)))
-    return report.compliance_report(prof, table_row_counts(spark, folder, RECORD_TABLES), rules.MODES)
+    rows = report.compliance_report(prof, table_row_counts(spark, folder, RECORD_TABLES), rules.MODES)
+    out = run_folder(spark, "compliance_report")
+    rows.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---- reference SQL -------------------------------------------------------------
