@@ -27,35 +27,28 @@ from pyspark.sql import functions as F
 
 from maskwell.functions.dates import is_bad_date
 from maskwell.functions.text import rstrip_spaces
-
-# Largest number of key ranges a serial-key job creates; the range offset
-# table (two longs per range) is broadcast and the boundaries (one double per
-# range) reach the driver, so this bounds both (about 1.6 MB and 0.8 MB).
-MAX_RANGES = 100_000
-# Target rows per key range: one window partition per range stays small.
-ROWS_PER_RANGE = 2_000_000
+from maskwell.session import written
 
 
 def key_ranges(df: DataFrame, order_key: str, ranges: int) -> DataFrame:
     """Add ``__range``: the index of the quantile range that holds the key."""
-    if ranges <= 1:
-        return df.withColumn("__range", F.lit(0).cast("long"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(order_key, probs, 1 / (4 * ranges))))
+    if not cuts:  # no rows
+        return df.withColumn("__range", F.lit(0).cast("long"))
     splits = [-math.inf, *cuts, math.inf]
     keyed = df.withColumn("__key", F.col(order_key).cast("double"))
     return (Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket").transform(keyed)
             .withColumn("__range", F.col("__bucket").cast("long")).drop("__key", "__bucket"))
 
 
-def surrogate_keys(df: DataFrame, order_key: str, id_name: str,
-                   rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES
-                   ) -> DataFrame:
-    """Add ``id_name``: the 1-based rank of a unique, non-null ``order_key``."""
-    n = df.count()
-    if n == 0:
-        return df.withColumn(id_name, F.lit(None).cast("long"))
-    keyed = key_ranges(df, order_key, max(1, min(max_ranges, -(-n // rows_per_range))))
+def surrogate_keys(df: DataFrame, order_key: str, id_name: str, ranges: int | None = None) -> DataFrame:
+    """Add ``id_name``: the 1-based rank of a unique, non-null ``order_key``.
+
+    Each of ``ranges`` key ranges (default: the session's shuffle partitions, 2 at least) is
+    numbered by itself; their counts, one row for each, are broadcast."""
+    ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keyed = key_ranges(df, order_key, ranges)
     counts = keyed.groupBy("__range").agg(F.count("*").alias("__n"))
     offsets = counts.select(
         "__range",
@@ -72,27 +65,20 @@ def pk_violations(df: DataFrame, key: str) -> DataFrame:
     """Keys that are null or occur on more than one row: ``key, n_rows,
     n_versions`` where ``n_versions`` counts distinct whole rows (nulls equal).
 
-    Only the key column is shuffled to find repeated keys; whole rows are
-    shuffled just for those keys, collapsed to distinct versions with partial
-    aggregation, so a key held by a third of the table still moves one row per
-    distinct version and per map task."""
-    counts = (df.groupBy(key).agg(F.count("*").cast("long").alias("n_rows"))
-              .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
-    repeated = counts.select(F.col(key).alias("__k"))
-    rows = df.join(repeated, df[key].eqNullSafe(repeated["__k"]), "left_semi")
-    versions = (rows.groupBy(*df.columns).agg(F.count("*").alias("__n"))
-                .groupBy(key).agg(F.count("*").cast("long").alias("n_versions")))
-    return counts.join(versions, counts[key].eqNullSafe(versions[key])).select(
-        counts[key], "n_rows", "n_versions")
+    Equal rows are counted first, on every partition and then by their whole content, so a key
+    held by a third of the table brings one row for each version to the task of its key."""
+    versions = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("__n"))
+    return (versions.groupBy(key).agg(F.sum("__n").cast("long").alias("n_rows"),
+                                      F.count("*").cast("long").alias("n_versions"))
+            .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
 
 
 def lookup_join(child: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join of ``child`` to ``lookup`` (one row per non-null ``key``).
 
     Rows whose key is null can match nothing, and in a hash join they would
-    all meet in one task; they skip the join and get null lookup columns.  A
-    hot non-null key meets a single lookup row, and adaptive execution splits
-    its partition."""
+    all meet in one task; they skip the join and get null lookup columns.
+    Where ``lookup`` is read from files, adaptive execution splits a hot key."""
     extra = [f for f in lookup.schema.fields if f.name != key]
     matched = child.where(F.col(key).isNotNull()).join(lookup, key, "left")
     unmatched = child.where(F.col(key).isNull()).select(
@@ -103,9 +89,9 @@ def lookup_join(child: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def fk_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null ``fk`` matches no ``pk`` of the parent.
 
-    The parent side is reduced to its distinct keys; a hot child key meets a
-    single parent row, and adaptive execution splits the skewed partition."""
-    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
+    The parent's distinct keys are written first, so that adaptive execution can
+    split a hot child key."""
+    keys = written(parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct(), "parent_keys")
     return child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from maskwell.functions.dates import is_bad_date, parse_date
 from maskwell.operators.integrity import fit_length, lookup_join, surrogate_keys, too_long
+from maskwell.session import written
 
 PATIENT_LENGTHS = {"first_name": 50, "last_name": 50, "ssn": 11, "gender": 50, "address": 100,
                    "city": 25, "state": 2, "zip": 10, "phone": 25}
@@ -92,8 +93,8 @@ def check_patients(patients: DataFrame) -> Checked:
 
 
 def _patient_keys(patients: DataFrame) -> DataFrame:
-    return (patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-            .select("patient_id", F.lit(True).alias("__known")))
+    keys = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    return written(keys, "patient_keys").select("patient_id", F.lit(True).alias("__known"))
 
 
 def _check_child(child: DataFrame, patients: DataFrame, order_key: str, id_name: str,

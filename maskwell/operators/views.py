@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from maskwell.functions import masks, rules
 from maskwell.operators.integrity import lookup_join
+from maskwell.session import written
 
 MEMBER_MASK = "MEMXXXXXX"
 GROUP_MASK = "GRPXXXX"
@@ -47,7 +48,8 @@ def patients_view(patients: DataFrame, digest: str = "sha256") -> DataFrame:
 
 def patient_link(child: DataFrame, patients: DataFrame, digest: str = "sha256") -> DataFrame:
     """Add ``patient_token`` from the patient side of a left join on ``patient_id``."""
-    keys = (patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    keys = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    keys = (written(keys, "patient_keys")
             .select("patient_id", masks.key_token(F.col("patient_id"), digest).alias("patient_token")))
     return lookup_join(child, keys, "patient_id")
 

@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution with
 # partition coalescing and skew-join splitting, UTC timestamps, ANSI casts.
@@ -58,3 +58,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{output_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back.
+
+    What follows then starts from files that outlive any executor, and a join with the result
+    can split a key with very many rows, which it can't above an aggregation."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

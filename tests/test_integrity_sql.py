@@ -51,7 +51,7 @@ def test_serial_keys_on_clustered_keys(spark):
 
     df = (spark.range(0, 20000).select((F.col("id") + F.lit(10**12)).alias("k"))
           .union(spark.range(0, 300).select((F.col("id") * 1000 - 5).alias("k"))))
-    out = integrity.surrogate_keys(df, "k", "rid", rows_per_range=1000)
+    out = integrity.surrogate_keys(df, "k", "rid", ranges=20)
     ranked = sorted((r["k"], r["rid"]) for r in out.collect())
     assert [rid for _, rid in ranked] == list(range(1, len(ranked) + 1))
     sizes = [r["count"] for r in integrity.key_ranges(df, "k", 20).groupBy("__range").count().collect()]
