@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ from sentencepiece import SentencePieceProcessor
 from maskwell.llm.common import no_null
 
 SPACE = "▁"  # stands for a space inside pieces
-DRAWS = 4  # spellings of a word that occur across texts; more cost more time
-CACHED = 250_000  # words of a draw whose pieces a Python worker keeps
+DRAWS = 4  # spellings of a short word that occur across texts
+LONG = -1  # the draw of long words
+SHORT = 7  # characters, with the space; longer words are rare and have one spelling for a seed
+CACHED = 150_000  # words of a draw whose pieces a Python worker keeps, and 4 times as many long ones
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
 
@@ -55,46 +59,47 @@ class Pieces:
 
 def segment(unit: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
     """Piece ids of one word with the spaces before it."""
-    scores, ids = pieces.scores, pieces.ids
-    # a text's own SPACE characters must not turn into spaces
-    parts = ["" if c == SPACE else SPACE if c == " " else c for c in unit]
-    n, below = len(parts), int(dropout * (1 << 32))
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    agenda = [(scores[p], i, p) for i in range(n - 1)
-              if parts[i] and parts[i + 1] and (p := parts[i] + parts[i + 1]) in scores]
+    score_of, ids = pieces.scores.get, pieces.ids
+    # a text's own SPACE characters must not turn into spaces: no piece begins with a null
+    parts = [*unit.replace(SPACE, "\0").replace(" ", SPACE), "\0"]
+    n, below = len(unit), int(dropout * (1 << 32))
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    agenda = [(score, i, p) for i, p in enumerate(map(add, parts, parts[1:])) if (score := score_of(p)) is not None]
     heapq.heapify(agenda)
     while agenda:
         _, i, piece = heapq.heappop(agenda)
         j = after[i]
-        if j >= n or not parts[i] or not parts[j] or parts[i] + parts[j] != piece:
+        if parts[i] is None or j > n or parts[j] is None or parts[i] + parts[j] != piece:
             continue  # a merge nearby came first
-        if below and ((key ^ (ids[piece] * 0x9E3779B97F4A7C15 + i * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93
-                      >> 32 & 0xFFFFFFFF) < below:
+        if below and ((key ^ ids[piece] * 0x9E3779B1 ^ i * 0x85EBCA77) * 0xC2B2AE3D >> 16 & 0xFFFFFFFF) < below:
             continue
-        parts[i], parts[j], after[i] = piece, None, after[j]
-        if after[j] < n:
-            before[after[j]] = i
-            if parts[after[j]] and (p := piece + parts[after[j]]) in scores:
-                heapq.heappush(agenda, (scores[p], i, p))
-        if (h := before[i]) >= 0 and parts[h] and (p := parts[h] + piece) in scores:
-            heapq.heappush(agenda, (scores[p], h, p))
+        parts[i], parts[j] = piece, None
+        after[i] = k = after[j]
+        before[k] = i
+        if (score := score_of(p := piece + parts[k])) is not None:
+            heapq.heappush(agenda, (score, i, p))
+        if i and (score := score_of(p := parts[h := before[i]] + piece)) is not None:
+            heapq.heappush(agenda, (score, h, p))
     out = []
-    for c, part in zip(unit, parts):
-        if part in ids:
-            out.append(ids[part])
-        elif part is not None:
-            out += [pieces.bytes[b] for b in c.encode()]
+    for i, part in enumerate(parts[:-1]):
+        if part is not None:
+            out += (ids[part],) if part in ids else [pieces.bytes[b] for b in unit[i].encode()]
     return out
 
 
 class Known(dict):
-    """The pieces of the words met so far, as packed 32-bit ids, under one draw."""
+    """The pieces of the words met so far, as packed 32-bit ids, under one draw.
 
-    def __init__(self, pieces: Pieces, dropout: float, key: int):
-        self.rule = pieces, dropout, key
+    ``long`` has the longer words, which all draws share."""
+
+    def __init__(self, pieces: Pieces, dropout: float, key: int, long: Known | None = None):
+        self.rule, self.long = (pieces, dropout, key), long
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.array(segment(unit, *self.rule), np.int32).tobytes()
+        if self.long is not None and len(unit) > SHORT:
+            ids = self.long[unit]
+        else:
+            ids = array("i", segment(unit, *self.rule)).tobytes()
         if len(unit) < 100:
             self[unit] = ids
         return ids
@@ -105,19 +110,21 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
     """``key, ids`` for every row: the piece ids of the text.
 
     ``dropout`` is the share of merges that are skipped; 0 gives the model's usual pieces.
-    The seed and the row's key choose one of ``DRAWS`` spellings for all words of a text.  Null
+    The seed and the row's key choose one of ``DRAWS`` spellings for all short words of a text.  Null
     and empty texts have no pieces.  The file is read on the driver only."""
     if not 0 <= dropout < 1:
         raise ValueError("dropout must lie in [0, 1)")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
+        pieces, keyed = shared.value, lambda draw: xxhash.xxh64_intdigest(b"%d" % draw, seed)
         for batch in batches:
             found = []
             for item, draw in zip(batch["text"], batch["draw"].to_pylist()):
+                if LONG not in pieces.known or len(pieces.known[LONG]) > 4 * CACHED:
+                    pieces.known = {LONG: Known(pieces, dropout, keyed(LONG))}
                 if draw not in pieces.known or len(pieces.known[draw]) > CACHED:
-                    pieces.known[draw] = Known(pieces, dropout, xxhash.xxh64_intdigest(b"%d" % draw, seed))
+                    pieces.known[draw] = Known(pieces, dropout, keyed(draw), pieces.known[LONG])
                 units = UNIT.findall(" " + item.as_py()) if item.as_py() else ()
                 found.append(np.frombuffer(b"".join(map(pieces.known[draw].__getitem__, units)), np.int32))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int32()))], [key, "ids"])
