@@ -48,16 +48,6 @@ def zip_prefix(v: Column) -> Column:
     return F.substring(v, 1, rules.ZIP_KEEP)
 
 
-def redact(v: Column) -> Column:
-    """``REDACTED`` for any non-null value."""
-    return F.when(v.isNotNull(), F.lit(rules.REDACTED))
-
-
-def constant(v: Column, text: str) -> Column:
-    """A fixed placeholder for any non-null value."""
-    return F.when(v.isNotNull(), F.lit(text))
-
-
 def full_token(v: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 text."""
     return F.sha2(v, 256)

@@ -14,6 +14,11 @@ _ATOMIC = (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType,
            T.TimestampType, T.TimestampNTZType)
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots, spaces or back-quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_scannable(dtype: T.DataType) -> bool:
     """Atomic types are read as text and scanned; nested and binary columns are
     matched by header only."""

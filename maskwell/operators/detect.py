@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskwell.functions import rules
-from maskwell.functions.text import as_text, is_missing, is_scannable, present, strip
+from maskwell.functions.text import as_text, is_missing, is_scannable, named, present, strip
 
 PROFILE_SCHEMA = ("table_name string, ordinal int, column_name string, phi_types array<string>, "
                   "methods array<string>, confidence string, flagged boolean, values_scanned boolean")
@@ -135,8 +135,8 @@ def long_values(table: Table, keep_missing: bool = False) -> DataFrame:
     text, missing cells dropped unless ``keep_missing``."""
     df = table.df
     dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
-    orders = [F.col(c).alias(f"o{i}") for i, c in enumerate(table.order_by)]
-    items = [F.struct(F.lit(i + 1).alias("ordinal"), as_text(F.col(f.name), f.dataType).alias("value"))
+    orders = [named(c).alias(f"o{i}") for i, c in enumerate(table.order_by)]
+    items = [F.struct(F.lit(i + 1).alias("ordinal"), as_text(named(f.name), f.dataType).alias("value"))
              for i, f in enumerate(table.profiled()) if is_scannable(dtypes[f.name])]
     if not items:
         empty = ", ".join([f"o{i} string" for i in range(len(orders))] + ["ordinal int", "value string"])
@@ -180,7 +180,7 @@ def full_counts(table: Table, patterns=rules.VALUE_PATTERNS) -> DataFrame:
     for i, f in enumerate(table.profiled()):
         if not is_scannable(f.dataType):
             continue
-        v = present(as_text(F.col(f.name), f.dataType))
+        v = present(as_text(named(f.name), f.dataType))
         texts += [v.alias(f"v{i}"), strip(v).alias(f"s{i}")]
         aggs.append(F.count(f"v{i}").alias(f"c{i}_n"))
         for j, flag in enumerate(stripped_flags(F.col(f"s{i}"), patterns)):

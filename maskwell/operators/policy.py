@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maskwell.functions import masks, rules
-from maskwell.functions.text import as_text, is_missing, strip
+from maskwell.functions.text import as_text, is_missing, named, strip
 
 POLICY_MODES = ("generalize", "full", "mask", "hash")
 
@@ -167,8 +167,12 @@ def rule_column(rule: str, v: Column, original: Column, mode: str) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
-ALL_RULES = ("mask_ssn", "mask_phone", "date_to_year", "name_initial", "zip_prefix", "redact",
-             "keep", "short_token", "full_token", "unchanged", *MASK_PLACEHOLDERS)
+def rules_of(mode: str) -> list[str]:
+    """Every rule that a mode can give a column."""
+    if mode == "hash":
+        return ["full_token"]
+    named_rules = [r or "redact" for r in RULE_NAMES[mode]]
+    return list(dict.fromkeys(named_rules + (["keep"] if None in RULE_NAMES[mode] else [])))
 
 
 def masked_text(text: Column, rule: str | None, mode: str) -> Column:
@@ -182,7 +186,7 @@ def apply_rule_column(rule: Column, text: Column, mode: str) -> Column:
     """Mask one text cell whose rule is itself a column (a policy held as data)."""
     v = strip(text)
     expr = F.when(rule.isNull(), text)
-    for r in ALL_RULES:
+    for r in rules_of(mode):
         expr = expr.when(rule == F.lit(r), rule_column(r, v, text, mode))
     return F.when(~is_missing(text), expr)
 
@@ -199,5 +203,5 @@ def deidentify(df: DataFrame, policy: Mapping[str, str], mode: str,
         raise ValueError("audit mode changes no values; there is nothing to apply")
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     names = list(columns) if columns is not None else [c for c in df.columns if c not in carry]
-    out = [masked_text(as_text(F.col(n), dtypes[n]), policy.get(n), mode).alias(n) for n in names]
+    out = [masked_text(as_text(named(n), dtypes[n]), policy.get(n), mode).alias(n) for n in names]
     return df.select(*out, *carry)

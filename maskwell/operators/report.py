@@ -7,7 +7,7 @@ the profile: which categories a column holds and which rule each mode applies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,9 +102,13 @@ def _signed(c: Column) -> Column:
 
 
 def compliance_report(prof: DataFrame, row_counts: DataFrame,
-                      modes: Sequence[str] = rules.MODES) -> DataFrame:
+                      modes: Sequence[str] = rules.MODES,
+                      pinned: Mapping[str, str] | None = None) -> DataFrame:
     """The report as rows ``table_name, mode, section, item, value``: summary,
-    scores, findings, clean columns, actions and a disclaimer per table and mode."""
+    scores, findings, clean columns, actions and a disclaimer per table and mode.
+
+    ``pinned`` has the rules by column that were set in advance and applied in place of
+    those that the profile leads to."""
     summary = dataset_summary(prof, row_counts)
     scored = [m for m in modes if m in rules.MODES and m != "audit"]
     each_mode = F.explode(F.array(*[F.lit(m) for m in modes])).alias("mode")
@@ -146,6 +150,11 @@ def compliance_report(prof: DataFrame, row_counts: DataFrame,
             actions[m] = pol.resolve(prof, (m,)).select(
                 "table_name", "column_name",
                 F.concat(F.lit("Rule: "), F.col("rule"), F.lit(".")).alias("text"))
+        if pinned:
+            own = F.col("column_name").isin(*pinned)
+            rule = F.create_map(*[F.lit(x) for pair in pinned.items() for x in pair])[F.col("column_name")]
+            actions[m] = actions[m].where(~own).unionByName(prof.where(own).select(
+                "table_name", "column_name", F.concat(F.lit("Rule, set in advance: "), rule, F.lit(".")).alias("text")))
         parts.append(actions[m].select("table_name", F.lit(m).alias("mode"),
                                        F.lit("action").alias("section"),
                                        F.col("column_name").alias("item"), F.col("text").alias("value")))

@@ -25,8 +25,6 @@ MEMBER_MASK = "MEMXXXXXX"
 GROUP_MASK = "GRPXXXX"
 PHYSICIAN_KEEP = 5
 
-PATIENT_VIEW_COLUMNS = ("patient_token", "first_name", "last_name", "masked_ssn", "birth_year",
-                        "gender", "address", "city", "state", "zip_region", "masked_phone")
 
 
 def patients_view(patients: DataFrame, digest: str = "sha256") -> DataFrame:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.functions.text import as_text, is_missing
+from maskwell.functions.text import as_text, is_missing, named
 from maskwell.operators import detect, policy, report, scoring
 from maskwell.operators.detect import Table
 from maskwell.plans.detection import local_profile
@@ -66,14 +66,15 @@ def mask_table(table: Table, mode: str, pinned: Mapping[str, str] | None = None,
     return policy.deidentify(df, rules_, mode, columns=cols, carry=carry), prof
 
 
-def write_outputs(masked: DataFrame, prof: DataFrame, name: str, mode: str, out: str) -> DataFrame:
+def write_outputs(masked: DataFrame, prof: DataFrame, name: str, mode: str, out: str,
+                  pinned: Mapping[str, str] | None = None) -> DataFrame:
     """Write masked rows (Parquet and CSV) and the report; return the written rows."""
     spark = masked.sparkSession
     masked.write.parquet(f"{out}/data")
     written = spark.read.parquet(f"{out}/data")
     csv_io.csv_sink(written, f"{out}/csv")
     counts = written.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-    report.compliance_report(prof, counts, (mode,)).write.json(f"{out}/report")
+    report.compliance_report(prof, counts, (mode,), pinned).write.json(f"{out}/report")
     return written
 
 
@@ -83,7 +84,21 @@ def deidentify_table(spark: SparkSession, table: Table, mode: str, out: str | No
     """Profile, score, transform and write one table; return the masked rows."""
     masked, prof = mask_table(table, mode, pinned, prof=prof)
     out = out or run_folder(spark, f"deid_{mode}_{table.name}")
-    return write_outputs(masked, prof, table.name, mode, out)
+    return write_outputs(masked, prof, table.name, mode, out, pinned)
+
+
+def deidentify_csv(spark: SparkSession, path: str, mode: str = "full", order_by: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Profile, score, transform and write the CSV file (or folder of files) at ``path``.
+
+    The sample takes rows in the numeric order of the column ``order_by``, or else as they
+    stand in the file."""
+    df = csv_io.csv_scan(spark, path)
+    columns = tuple(df.columns)
+    order = named(order_by).try_cast("decimal(38,0)") if order_by else F.monotonically_increasing_id()
+    name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".csv")
+    table = Table(name, df.withColumn(SOURCE_ORDER, order), (SOURCE_ORDER,), columns)
+    return deidentify_table(spark, table, mode, out)
 
 
 def audit_table(spark: SparkSession, table: Table, out: str | None = None) -> DataFrame:
@@ -210,7 +225,7 @@ def rescan_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cells(df: DataFrame, names: Sequence[str], missing_tokens: bool) -> DataFrame:
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    items = [F.struct(F.lit(n).alias("column_name"), as_text(F.col(n), dtypes[n]).alias("value"))
+    items = [F.struct(F.lit(n).alias("column_name"), as_text(named(n), dtypes[n]).alias("value"))
              for n in names]
     cells = df.select(F.inline(F.array(*items)))
     if missing_tokens:

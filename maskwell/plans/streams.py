@@ -34,19 +34,20 @@ def stream_deid_intake_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_publish_medical_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish masked visit lines as a stream, quarantining bad lines."""
-    root = run_folder(spark, "stream_publish_medical_records")
+    root, lookup = run_folder(spark, "stream_publish_medical_records"), run_folder(spark, "patient_lookup")
     patients = read_table(spark, folder, "patients")
     known = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    known.write.parquet(f"{root}/lookup/known")
+    known.write.parquet(f"{lookup}/known")
     typed.check_patients(patients).accepted().select("patient_id").write.parquet(
-        f"{root}/lookup/accepted")
+        f"{lookup}/accepted")
     schema = read_table(spark, folder, "medical_records").schema
     q = jobs.stream_publish_visits(spark, folder, _pattern("medical_records"), schema,
-                                   spark.read.parquet(f"{root}/lookup/known"),
-                                   spark.read.parquet(f"{root}/lookup/accepted"),
-                                   f"{root}/out", f"{root}/checkpoint")
+                                   spark.read.parquet(f"{lookup}/known"),
+                                   spark.read.parquet(f"{lookup}/accepted"),
+                                   f"{root}/published", run_folder(spark, "visits_quarantine"),
+                                   f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/out/published").drop("batch")
+    return spark.read.parquet(f"{root}/published").drop("batch")
 
 
 def stream_pattern_rates_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +58,12 @@ def stream_pattern_rates_intake(spark: SparkSession, folder: str) -> DataFrame:
                                    f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out/rates")
+
+
+def stream_deid_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Mask uploaded CSV files as a stream, each under the Full policy of its own columns."""
+    root = run_folder(spark, "stream_deid_uploads")
+    schema = read_table(spark, folder, "uploads").schema
+    q = jobs.stream_mask_uploads(spark, folder, _pattern("uploads"), schema, f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out/batch=*/cells")

@@ -104,8 +104,8 @@ def csv_lines(header: DataFrame, cells: DataFrame) -> DataFrame:
     return per_row.select("upload_id", "row_no", F.when(line == "", '""').otherwise(line).alias("value"))
 
 
-def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "full",
-                       out: str | None = None) -> DataFrame:
+def deidentify_uploads(uploads: DataFrame, mode: str = "full",
+                       out: str | None = None, write_mode: str = "errorifexists") -> DataFrame:
     """Mask every uploaded file with its own policy; write one masked CSV and
     one report per file (partitioned by ``upload_id``); return the masked cells.
 
@@ -115,11 +115,12 @@ def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "ful
     order gives the file.  Fields beyond a file's header are redacted and
     counted in its report.  Raw cells go to a folder of their own, never under
     ``out``."""
+    spark = uploads.sparkSession
     out = out or run_folder(spark, f"uploads_{mode}")
     raw = run_folder(spark, "uploads_raw")
     up.parse_uploads(uploads).write.parquet(raw)
     parsed = spark.read.parquet(raw)
-    mask_cells(parsed, mode).write.parquet(f"{out}/cells")
+    mask_cells(parsed, mode).write.mode(write_mode).parquet(f"{out}/cells")
     masked = spark.read.parquet(f"{out}/cells")
     extra = parsed.where("row_no > 0 and column_name is null")
     redacted = extra.select("upload_id", "row_no", "ordinal", F.when(
@@ -127,13 +128,13 @@ def deidentify_uploads(spark: SparkSession, uploads: DataFrame, mode: str = "ful
     cells = masked.select("upload_id", "row_no", "ordinal", "value").union(redacted)
     lines = csv_lines(parsed.where(F.col("row_no") == 0), cells)
     (lines.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
-     .select("upload_id", "value").write.partitionBy("upload_id").text(f"{out}/files"))
+     .select("upload_id", "value").write.mode(write_mode).partitionBy("upload_id").text(f"{out}/files"))
     extra_fields = extra.groupBy("upload_id").agg(F.count("value").alias("n_extra_fields"))
     (risk_of(parsed, uploads).join(extra_fields, "upload_id", "left").fillna(0, ["n_extra_fields"])
-     .write.partitionBy("upload_id").json(f"{out}/reports"))
+     .write.mode(write_mode).partitionBy("upload_id").json(f"{out}/reports"))
     return masked
 
 
 def deidentify_uploads_full(spark: SparkSession, folder: str) -> DataFrame:
     """Full-mode masking of every uploaded file, each written beside its report."""
-    return deidentify_uploads(spark, read_table(spark, folder, "uploads"), "full")
+    return deidentify_uploads(read_table(spark, folder, "uploads"), "full")

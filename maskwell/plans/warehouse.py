@@ -217,30 +217,30 @@ def load_insurance_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- analytics views (lazy, from the accepted rows) ---------------------------
 
-def _accepted(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def accepted(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _checked(spark, folder, name).accepted()
 
 
 def analytics_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Masked patients: key token, initials, SSN and phone suffixes, birth year, ZIP prefix."""
-    return views.patients_view(_accepted(spark, folder, "patients"))
+    return views.patients_view(accepted(spark, folder, "patients"))
 
 
 def analytics_patients_md5(spark: SparkSession, folder: str) -> DataFrame:
     """Masked patients with MD5 key tokens, the digest older exports used."""
-    return views.patients_view(_accepted(spark, folder, "patients"), digest="md5")
+    return views.patients_view(accepted(spark, folder, "patients"), digest="md5")
 
 
 def analytics_medical_records(spark: SparkSession, folder: str) -> DataFrame:
     """Masked visits: record and patient tokens, month, diagnosis, medication, physician prefix."""
-    return views.medical_records_view(_accepted(spark, folder, "medical_records"),
-                                      _accepted(spark, folder, "patients"))
+    return views.medical_records_view(accepted(spark, folder, "medical_records"),
+                                      accepted(spark, folder, "patients"))
 
 
 def analytics_insurance(spark: SparkSession, folder: str) -> DataFrame:
     """Masked policies: tokens, insurer, constant id masks and the policy year."""
-    return views.insurance_view(_accepted(spark, folder, "insurance"),
-                                _accepted(spark, folder, "patients"))
+    return views.insurance_view(accepted(spark, folder, "insurance"),
+                                accepted(spark, folder, "patients"))
 
 
 # ---- publishing --------------------------------------------------------------
@@ -276,8 +276,8 @@ def publish_analytics_layer(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{output_root(spark)}/warehouse"
     _namespace(spark, TYPED_NAMESPACE, f"{root}/typed")
     _namespace(spark, ANALYTICS_NAMESPACE, f"{root}/analytics")
-    run = run_folder(spark, "warehouse/runs")
-    typed_root, pub_root = f"{run}/typed", f"{run}/analytics"
+    typed_root = run_folder(spark, "warehouse/typed/runs")
+    pub_root = run_folder(spark, "warehouse/analytics/runs")
     loaded = {}
     for name in ("patients", "medical_records", "insurance"):
         write_typed(_checked(spark, folder, name), f"{typed_root}/{name}")
@@ -310,9 +310,9 @@ POLICY_EXPOSURE = (("member_id_masked", "member_id"), ("group_number_masked", "g
 
 def exposure_check(spark: SparkSession, folder: str) -> DataFrame:
     """Raw identifier values that survive verbatim in the published analytics tables."""
-    p_raw = _accepted(spark, folder, "patients")
-    m_raw = _accepted(spark, folder, "medical_records")
-    i_raw = _accepted(spark, folder, "insurance")
+    p_raw = accepted(spark, folder, "patients")
+    m_raw = accepted(spark, folder, "medical_records")
+    i_raw = accepted(spark, folder, "insurance")
     return (views.exposure(views.patients_view(p_raw), p_raw, "analytics_patients", PATIENT_EXPOSURE)
             .unionByName(views.exposure(views.medical_records_view(m_raw, p_raw), m_raw,
                                         "analytics_medical_records", VISIT_EXPOSURE))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs: masking, publishing and monitoring as rows arrive.
 
-All three read a Parquet folder as a file stream (``pathGlobFilter`` picks
+All of them read a Parquet folder as a file stream (``pathGlobFilter`` picks
 one table's files), so new files are picked up batch by batch, and each keeps
 its progress in a checkpoint folder so a stopped job restarts where it left
 off:
@@ -11,6 +11,8 @@ off:
   lookups, appends accepted lines to the published table and the others to a
   quarantine; batch outputs are written per batch id, so a replayed batch
   overwrites its own output instead of repeating it.
+* :func:`stream_mask_uploads` - masks each uploaded CSV file under a policy of its own, with the
+  same output per batch id;
 * :func:`stream_pattern_counts` - running value-pattern counters per column,
   kept in the streaming state store (one row of counters, no per-key state).
 """
@@ -26,10 +28,11 @@ from pyspark.sql import types as T
 
 from maskwell.functions import rules
 from maskwell.functions.dates import parse_date
-from maskwell.functions.text import as_text, present, strip
+from maskwell.functions.text import as_text, named, present, strip
 from maskwell.functions import masks
 from maskwell.operators import detect, policy
 from maskwell.operators.integrity import lookup_join, too_long
+from maskwell.plans.uploads import deidentify_uploads
 
 
 def file_stream(spark: SparkSession, source: str, glob: str, schema: T.StructType,
@@ -90,9 +93,10 @@ PUBLISHED_VISIT_COLUMNS = ("record_token", "patient_token", "admissions_period",
 
 
 def stream_publish_visits(spark: SparkSession, source: str, glob: str, schema: T.StructType,
-                          known_ids: DataFrame, accepted_ids: DataFrame, out: str, checkpoint: str,
+                          known_ids: DataFrame, accepted_ids: DataFrame, out: str, quarantine: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True):
-    """Publish masked visit lines as they arrive, quarantining bad ones.
+    """Publish masked visit lines to ``out`` as they arrive; bad lines, which are raw, go to
+    ``quarantine``, a folder apart.
 
     Each micro-batch writes the folders ``batch=<id>`` of its own id; a batch
     replayed after a failure rewrites only those folders, which this stream
@@ -105,9 +109,9 @@ def stream_publish_visits(spark: SparkSession, source: str, glob: str, schema: T
         checked = visit_lines(batch, known, accepted).persist()
         try:
             (checked.where(F.size("reasons") == 0).select(*PUBLISHED_VISIT_COLUMNS)
-             .write.mode("overwrite").parquet(f"{out}/published/batch={batch_id}"))
+             .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
             (checked.where(F.size("reasons") > 0).select(*raw_cols, "reasons")
-             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         finally:
             checked.unpersist()
 
@@ -117,6 +121,23 @@ def stream_publish_visits(spark: SparkSession, source: str, glob: str, schema: T
     return writer.start()
 
 
+def stream_mask_uploads(spark: SparkSession, source: str, glob: str, schema: T.StructType, out: str,
+                        checkpoint: str, mode: str = "full", max_files: int | None = None,
+                        available_now: bool = True):
+    """Mask uploaded CSV files as they arrive.
+
+    A file's policy follows from its own cells alone, so it does not matter which files share a
+    batch.  Each batch writes masked cells, files and reports to ``batch=<id>``; one replayed
+    after a failure rewrites only that folder."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        deidentify_uploads(batch, mode, f"{out}/batch={batch_id}", "overwrite")
+
+    writer = (file_stream(spark, source, glob, schema, max_files).writeStream
+              .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def stream_pattern_counts(spark: SparkSession, source: str, glob: str, schema: T.StructType,
                           out: str, checkpoint: str, max_files: int | None = None,
                           available_now: bool = True, patterns=rules.VALUE_PATTERNS):
@@ -124,7 +145,7 @@ def stream_pattern_counts(spark: SparkSession, source: str, glob: str, schema: T
     stream = file_stream(spark, source, glob, schema, max_files)
     texts, aggs, items = [], [], []
     for i, f in enumerate(schema.fields):
-        v = present(as_text(F.col(f.name), f.dataType))
+        v = present(as_text(named(f.name), f.dataType))
         texts += [v.alias(f"v{i}"), strip(v).alias(f"s{i}")]
         aggs.append(F.count(f"v{i}").alias(f"c{i}_n"))
         for j, flag in enumerate(detect.stripped_flags(F.col(f"s{i}"), patterns)):

@@ -7,6 +7,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from maskwell.operators import detect, policy
+from maskwell.plans import uploads
 from maskwell.plans.deid import resolve_policy
 from maskwell.plans.detection import local_profile
 from maskwell.sources.tables import raw_table, read_table
@@ -89,3 +90,18 @@ def test_streams_read_tables_of_several_part_files(spark, small, tmp_path):
     for job in (streams.stream_deid_intake_forms, streams.stream_publish_medical_records,
                 streams.stream_pattern_rates_intake):
         assert sorted(map(repr, job(spark, str(tmp_path)).collect())) == sorted(map(repr, job(spark, small).collect()))
+
+
+def test_uploads_as_a_stream_with_a_stop(spark, small, tmp_path):
+    files = read_table(spark, small, "uploads").limit(6).cache()
+    for i in range(2):
+        files.where(f"upload_id % 2 = {i}").coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+    source = tmp_path / "in" / "uploads.parquet"
+    source.mkdir(parents=True)
+    for i in range(2):
+        for part in (tmp_path / f"part{i}").glob("*.parquet"):
+            part.rename(source / f"{i}.parquet")
+        jobs.stream_mask_uploads(spark, str(tmp_path / "in"), "uploads.parque[t]", files.schema, str(tmp_path / "out"),
+                                 str(tmp_path / "checkpoint")).awaitTermination()
+    batch = uploads.deidentify_uploads(files, "full", str(tmp_path / "batch"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/batch=*/cells"))) == rows_of(batch)

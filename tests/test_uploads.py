@@ -98,7 +98,7 @@ def test_masked_files_round_trip(spark, tmp_path):
                                "upload_id long, file_name string, body string")
     df = df.withColumn("uploaded_at", F.current_timestamp())
     out = str(tmp_path / "run")
-    masked = uploads.deidentify_uploads(spark, df, "full", out=out)
+    masked = uploads.deidentify_uploads(df, "full", out=out)
     for uid, body in ((1, big), (2, small)):
         folder = f"{out}/files/upload_id={uid}"
         parts = sorted(p for p in os.listdir(folder) if p.endswith(".txt"))
@@ -118,7 +118,7 @@ def test_long_fields_extra_fields_and_single_columns_stay(spark, tmp_path):
     files = [(1, f"name,zip\nBo,02134,{'x' * 200_000},555-123-4567\nAl,02135\n"), (2, "notes\nfirst\nNA\nlast\n")]
     df = spark.createDataFrame([(i, f"{i}.csv", b) for i, b in files], "upload_id long, file_name string, body string")
     out = f"{tmp_path}/run"
-    uploads.deidentify_uploads(spark, df.withColumn("uploaded_at", F.current_timestamp()), "full", out=out)
+    uploads.deidentify_uploads(df.withColumn("uploaded_at", F.current_timestamp()), "full", out=out)
     lines = lambda i: [r[0] for r in spark.read.text(f"{out}/files/upload_id={i}").collect()]
     assert sorted(x.count("REDACTED") for x in lines(1))[-1] >= 2 and len(lines(1)) == 3
     assert len(lines(2)) == 4 and '""' in lines(2)
@@ -127,3 +127,11 @@ def test_long_fields_extra_fields_and_single_columns_stay(spark, tmp_path):
     everything = spark.read.text(out, recursiveFileLookup=True, pathGlobFilter="*.txt").collect()
     assert not any("555-123-4567" in r[0] or "xxx" in r[0] for r in everything)
     assert not (tmp_path / "run" / "parsed").exists()
+
+
+def test_uploads_in_every_mode(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a.csv", "name,zip,size\nAda,02139,3\n")], "upload_id long, file_name string, body string")
+    values = lambda mode: [r.value for r in uploads.deidentify_uploads(df, mode, str(tmp_path / mode)).orderBy("ordinal").collect()]
+    assert values("mask") == ["X***", "XXX##", "3"]
+    assert values("generalize") == ["A***", "021", "3"]
+    assert [len(v) for v in values("hash")] == [64, 64, 1]
