@@ -15,11 +15,12 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,18 @@ DRAWS = 4  # spellings of a short word that occur across texts
 LONG = -1  # the draw of long words
 SHORT = 7  # characters, with the space; longer words are rare and have one spelling for a seed
 CACHED = 150_000  # words of a draw whose pieces a Python worker keeps, and 4 times as many long ones
+KEPT = 100  # characters; longer words are cut up one by one and not kept
+HELD = 1 << 20  # characters of texts whose new words are cut up together
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
 
 
 class Pieces:
-    """The pieces of a model: ``ids`` and ``scores`` by piece, ``spelled`` the bytes of each id."""
+    """The pieces of a model: ``ids`` and ``scores`` by piece, ``spelled`` the bytes of each id.
+
+    For many words at once, ``symbols`` numbers all characters: by id those that are pieces, from
+    ``size`` on the others.  ``pairs`` are the neighbours that make a piece, ``merged`` that
+    piece, and ``ranks`` the order in which pieces merge."""
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
@@ -55,6 +62,18 @@ class Pieces:
                     raise ValueError("pieces that run over a word's end are not supported")
                 self.ids[piece], self.scores[piece] = i, -model.get_score(i)
                 self.spelled.append(piece.replace(SPACE, " ").encode())
+        self.size = len(self.spelled)
+        number = lambda part: self.ids.get(part, self.size + ord(part) if len(part) == 1 else None)
+        splits = sorted((number(p[:k]) << 21 | number(p[k:]), i) for p, i in self.ids.items()
+                        for k in range(1, len(p)) if None not in (number(p[:k]), number(p[k:])))
+        self.pairs, self.merged = np.array([*splits, (np.iinfo(np.int64).max, 0)]).T.copy()
+        self.ranks = np.zeros(self.size, np.int64)
+        self.ranks[list(self.ids.values())] = np.unique(list(self.scores.values()), return_inverse=True)[1]
+        self.symbols = np.arange(self.size, self.size + 0x110000)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        self.symbols[ord(" ")], self.symbols[ord(SPACE)] = number(SPACE), self.size  # a text's own SPACE never merges
 
 
 def segment(unit: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
@@ -87,6 +106,46 @@ def segment(unit: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
     return out
 
 
+def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int) -> list[bytes]:
+    """What ``segment`` gives for each unit, as packed 32-bit ids.
+
+    In each turn, every word merges the best candidate on its agenda."""
+    codes = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le"), np.uint32)  # a null ends each word
+    lengths = np.fromiter(map(len, units), np.int64, len(units)) + 1
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(len(codes)) - np.repeat(starts, lengths)
+    symbols, there = pieces.symbols[codes], np.ones(len(codes), bool)
+    there[starts - 1] = False
+    after, before = np.roll(np.arange(len(codes)), -1), np.arange(len(codes)) - 1
+    none, below = np.iinfo(np.int64).max, int(dropout * (1 << 32))
+    agenda, merged = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
+
+    def offer(i: np.ndarray) -> None:
+        """Put the pairs that begin at ``i`` on the agenda, but for those that dropout skips."""
+        pair = symbols[i] << 21 | symbols[after[i]]
+        at = np.searchsorted(pieces.pairs, pair)
+        piece, good = pieces.merged[at], pieces.pairs[at] == pair
+        mixed = np.uint64(key) ^ (piece * 0x9E3779B1).view(np.uint64) ^ (places[i] * 0x85EBCA77).view(np.uint64)
+        good &= (mixed * np.uint64(0xC2B2AE3D) >> np.uint64(16) & np.uint64(0xFFFFFFFF)) >= below
+        agenda[i], merged[i] = np.where(good, pieces.ranks[piece] << 32 | i, none), piece
+
+    offer(np.arange(len(codes)))
+    while len(i := (best := np.minimum.reduceat(agenda, starts))[best < none] & 0xFFFFFFFF):
+        j = after[i]
+        symbols[i], there[j], agenda[j] = merged[i], False, none
+        after[i] = after[j]
+        before[after[j]] = i
+        offer(i)
+        offer(before[i])
+    other = there & (symbols >= pieces.size)  # characters without a piece become bytes
+    width = np.where(other, 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF), there)
+    ids = np.repeat(symbols, width).astype(np.int32)
+    ids[np.repeat(other, width)] = np.array(pieces.bytes, np.int32)[
+        np.frombuffer(codes[other].tobytes().decode("utf-32-le").encode(), np.uint8)]
+    ends, packed = (4 * np.cumsum(np.add.reduceat(width, starts))).tolist(), ids.tobytes()
+    return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Known(dict):
     """The pieces of the words met so far, as packed 32-bit ids, under one draw.
 
@@ -96,13 +155,17 @@ class Known(dict):
         self.rule, self.long = (pieces, dropout, key), long
 
     def __missing__(self, unit: str) -> bytes:
-        if self.long is not None and len(unit) > SHORT:
-            ids = self.long[unit]
-        else:
-            ids = array("i", segment(unit, *self.rule)).tobytes()
-        if len(unit) < 100:
-            self[unit] = ids
-        return ids
+        return array("i", segment(unit, *(self.long or self).rule)).tobytes()
+
+    def learn(self, units: Iterable[str]) -> None:
+        """Cut up all new words of up to ``KEPT`` characters together."""
+        new = [u for u in units if u not in self and len(u) <= KEPT]
+        if self.long is not None:
+            self.long.learn(long := [u for u in new if len(u) > SHORT])
+            self.update((u, self.long[u]) for u in long)
+            new = [u for u in new if len(u) <= SHORT]
+        if new:
+            self.update(zip(new, segment_all(new, *self.rule)))
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, key: str = "doc_id",
@@ -116,17 +179,28 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
         raise ValueError("dropout must lie in [0, 1)")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
+    def known(draw: int) -> Known:
+        pieces, keyed = shared.value, lambda d: xxhash.xxh64_intdigest(b"%d" % d, seed)
+        if LONG not in pieces.known or len(pieces.known[LONG]) > 4 * CACHED:
+            pieces.known = {LONG: Known(pieces, dropout, keyed(LONG))}
+        if draw not in pieces.known or len(pieces.known[draw]) > CACHED:
+            pieces.known[draw] = Known(pieces, dropout, keyed(draw), pieces.known[LONG])
+        return pieces.known[draw]
+
+    def cut(texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
+        units = [UNIT.findall(" " + t) if t else [] for t in texts]
+        words = {d: known(d) for d in sorted(set(draws))}
+        for d, spelled in words.items():
+            spelled.learn(set().union(*(u for u, of in zip(units, draws) if of == d)))
+        for u, d in zip(units, draws):
+            yield np.frombuffer(b"".join(map(words[d].__getitem__, u)), np.int32)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, keyed = shared.value, lambda draw: xxhash.xxh64_intdigest(b"%d" % draw, seed)
         for batch in batches:
-            found = []
-            for item, draw in zip(batch["text"], batch["draw"].to_pylist()):
-                if LONG not in pieces.known or len(pieces.known[LONG]) > 4 * CACHED:
-                    pieces.known = {LONG: Known(pieces, dropout, keyed(LONG))}
-                if draw not in pieces.known or len(pieces.known[draw]) > CACHED:
-                    pieces.known[draw] = Known(pieces, dropout, keyed(draw), pieces.known[LONG])
-                units = UNIT.findall(" " + item.as_py()) if item.as_py() else ()
-                found.append(np.frombuffer(b"".join(map(pieces.known[draw].__getitem__, units)), np.int32))
+            sizes = np.cumsum(pc.utf8_length(batch["text"]).to_numpy().astype(np.int64)) // HELD
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
+            found = [ids for a, b in zip(cuts, cuts[1:])
+                     for ids in cut(batch["text"][a:b].to_pylist(), batch["draw"][a:b].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int32()))], [key, "ids"])
 
     rows = docs.select(F.col(key).alias("id"), no_null(text).alias("text"),

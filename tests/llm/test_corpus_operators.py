@@ -236,3 +236,12 @@ def test_pieces_spell_the_text(docs, none):
     assert by_id(varied) == again != other
     assert len(again[10]["ids"]) > len(plain[10]["ids"])
     assert sentencepiece_dropout.encode(none, jobs.piece_model()).count() == 0
+
+
+@pytest.mark.parametrize("dropout", [0, 0.3])
+def test_words_cut_up_together_or_alone(dropout):
+    pieces = sentencepiece_dropout.Pieces(jobs.piece_model())
+    units = [" the", " unbelievable", "\n", "   ", " a▁b", "\0", " héllo", "日本語", " 🙂é🙂", " " + "abc" * 20]
+    alone = [sentencepiece_dropout.segment(u, pieces, dropout, 12345678901234567890) for u in units]
+    together = sentencepiece_dropout.segment_all(units, pieces, dropout, 12345678901234567890)
+    assert [np.frombuffer(x, np.int32).tolist() for x in together] == alone
