@@ -20,7 +20,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +31,12 @@ SPACE = "▁"  # stands for a space inside pieces
 DRAWS = 4  # spellings of a short word that occur across texts
 LONG = -1  # the draw of long words
 SHORT = 7  # characters, with the space; longer words are rare and have one spelling for a seed
-CACHED = 150_000  # words of a draw whose pieces a Python worker keeps, and 4 times as many long ones
+CACHED = 50_000  # words of a draw whose pieces a Python worker keeps, and 4 times as many long ones
 KEPT = 100  # characters; longer words are cut up one by one and not kept
-HELD = 1 << 20  # characters of texts whose new words are cut up together
+HELD = 1 << 19  # characters of text whose new words are cut up together
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
+BREAK = re.compile("[^ ]( )")  # a unit begins at such a space
 
 
 class Pieces:
@@ -187,21 +187,33 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
             pieces.known[draw] = Known(pieces, dropout, keyed(draw), pieces.known[LONG])
         return pieces.known[draw]
 
-    def cut(texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
-        units = [UNIT.findall(" " + t) if t else [] for t in texts]
-        words = {d: known(d) for d in sorted(set(draws))}
-        for d, spelled in words.items():
-            spelled.learn(set().union(*(u for u, of in zip(units, draws) if of == d)))
-        for u, d in zip(units, draws):
-            yield np.frombuffer(b"".join(map(words[d].__getitem__, u)), np.int32)
+    def groups(texts: pa.Array, draws: list[int]) -> Iterator[list[tuple[int, int, list[str]]]]:
+        """Units of about ``HELD`` characters at a time, as ``(row, draw, units)``; a long text is in
+        several groups."""
+        group, held = [], 0
+        for row, (item, draw) in enumerate(zip(texts, draws)):
+            text, at = " " + item.as_py() if item.as_py() else "", 0
+            while at < len(text):
+                space = BREAK.search(text, at + HELD - held)
+                end = space.start(1) if space else len(text)
+                group.append((row, draw, UNIT.findall(text, at, end)))
+                at, held = end, held + end - at
+                if held >= HELD:
+                    yield group
+                    group, held = [], 0
+        yield group
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(pc.utf8_length(batch["text"]).to_numpy().astype(np.int64)) // HELD
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
-            found = [ids for a, b in zip(cuts, cuts[1:])
-                     for ids in cut(batch["text"][a:b].to_pylist(), batch["draw"][a:b].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int32()))], [key, "ids"])
+            found = [[] for _ in range(len(batch))]
+            for group in groups(batch["text"], batch["draw"].to_pylist()):
+                words = {draw: known(draw) for draw in sorted({draw for _, draw, _ in group})}
+                for draw, spelled in words.items():
+                    spelled.learn(set().union(*(units for _, of, units in group if of == draw)))
+                for row, draw, units in group:
+                    found[row].append(b"".join(map(words[draw].__getitem__, units)))
+            ids = [np.frombuffer(b"".join(x), np.int32) for x in found]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
 
     rows = docs.select(F.col(key).alias("id"), no_null(text).alias("text"),
                        F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(DRAWS if dropout else 1)).alias("draw"))

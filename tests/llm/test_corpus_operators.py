@@ -225,7 +225,8 @@ def test_large_buckets_are_cut_into_trees(spark, monkeypatch):
     assert {r["component"] for r in got} == {0} and {r["node"] for r in got} == set(chain)
 
 
-def test_pieces_spell_the_text(docs, none):
+def test_pieces_spell_the_text(docs, none, monkeypatch):
+    monkeypatch.setattr(sentencepiece_dropout, "HELD", 1000)  # so that the long text is cut up in parts
     model = SentencePieceProcessor(model_file=jobs.piece_model())
     plain = by_id(sentencepiece_dropout.encode(docs, jobs.piece_model(), dropout=0))
     assert all(plain[i]["ids"] == model.encode(t or "") for i, t in enumerate(TEXTS) if "▁" not in (t or ""))
