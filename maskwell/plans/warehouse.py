@@ -259,11 +259,17 @@ def _register(spark: SparkSession, table: str, location: str) -> None:
     """Point ``table`` at the Parquet folder ``location``.
 
     Earlier versions of the table are external tables at their own run
-    folders; dropping their catalog entry leaves their files in place, so a
-    rerun never deletes data.  A managed table of the same name is refused."""
+    folders; their files stay in place, so a rerun never deletes data.  A table
+    with the same columns moves in one step and can be read all the while.  A
+    managed table of the same name is refused."""
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table; not replacing it")
+        if spark.table(table).dtypes == spark.read.parquet(location).dtypes:
+            place = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(table)
+            return
         spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=location, source="parquet")
 

@@ -130,10 +130,19 @@ def test_full_keeps_rows_and_columns(table):
     assert all(f.dataType.simpleString() == "string" for f in masked.schema.fields)
 
 
-def test_known_digests():
-    # Published digests of the text "1", as used for patient 1's tokens.
-    assert hashlib.sha256(b"1").hexdigest().startswith("6b86b273")
-    assert hashlib.md5(b"1").hexdigest() == "c4ca4238a0b923820dcc509a6f75849b"
+def test_generalize_cells(table):
+    masked, _ = deid.mask_table(table, "generalize")
+    lee = ("ef2d127d", "L***", "K***", "XXX-XX-7890", "XXXX", "Non-Binary", "REDACTED", "Austin", "TX", "733",
+           "###-###-0105")
+    assert sorted_rows(masked.collect()) == sorted_rows([
+        ("6b86b273", "A***", "L***", "XXX-XX-6789", "1984", "Female", "REDACTED", "Austin", "TX", "733",
+         "###-###-0101"),
+        ("d4735e3a", "J***", "N***", "XXX-XX-4321", "1990", "Male", "REDACTED", "Dallas", "tx", "750",
+         "###-###-0102"),
+        ("4e074085", None, None, "XXX-XX-XXXX", "1975", "M", None, "Waco", "TX", "765", "###-###-####"),
+        ("4b227777", "Ø***", "Å***", "XXX-XX-0000", "2001", "F", "REDACTED", None, "Texas", "765",
+         "###-###-0104"),
+        lee, lee])
 
 
 def test_job_writes_csv_and_report(spark, table, tmp_path):
