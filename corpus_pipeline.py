@@ -14,14 +14,14 @@ from maskwell.llm import jobs, line_rules, mixing, quality_neighbours, sentencep
 from maskwell.llm.common import stored
 from maskwell.sources.tables import read_table
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "copy"]  # copy numbers the repeats of a document
 
 
 def follow_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules and cut lines that a whole host repeats."""
     judged = line_rules.apply_rules(docs, carry=["lang", "source"])
     return judged.where("kept").select("doc_id", F.col("cleaned").alias("text"), "lang", "source",
-                                       F.char_length("cleaned").cast("long").alias("n_chars"))
+                                       F.char_length("cleaned").cast("long").alias("n_chars"), F.lit(1).alias("copy"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
     taken = mixing.mix(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id")).agg(times).where("times > 0")
     return (docs.select(COLUMNS).join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
-            .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(COLUMNS))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into pieces; copies of a document are cut up alike."""
-    return sentencepiece_dropout.encode(docs, jobs.piece_model())
+    """Turn texts into pieces; every copy of a document has its own spellings."""
+    return sentencepiece_dropout.encode(docs, jobs.piece_model(), copy="copy")
 
 
 STAGES = [

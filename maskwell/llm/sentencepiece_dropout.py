@@ -3,8 +3,12 @@
 Encoding starts from single characters.  An agenda holds every pair of neighbours that makes
 a piece, and the best-scored one merges first.  Dropout skips a candidate when it comes up,
 so a word falls into other, mostly smaller pieces and a model sees more than one spelling of
-it.  Whether a candidate is skipped follows from a hash keyed by the seed, the text's draw, the
-candidate's piece and its place: the same call always gives the same pieces.
+it.  Whether a candidate is skipped follows from a hash keyed by the seed, the text's key, the
+candidate's piece and its place in the word: every text has spellings of its own, and the same
+call always gives the same pieces.
+
+Most words lose no merge in a given text.  Their usual pieces are kept from text to text, with
+the merges that lead there, and only words that lose one of these are cut up anew.
 
 All pieces spell out the text, and what has no piece becomes bytes, so every segmentation
 decodes to the text it came from.
@@ -20,7 +24,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,12 +31,10 @@ from sentencepiece import SentencePieceProcessor
 from maskwell.llm.common import no_null
 
 SPACE = "▁"  # stands for a space inside pieces
-DRAWS = 4  # spellings of a short word that occur across texts
-LONG = -1  # the draw of long words
-SHORT = 7  # characters, with the space; longer words are rare and have one spelling for a seed
-CACHED = 50_000  # words of a draw whose pieces a Python worker keeps, and 4 times as many long ones
+CACHED = 250_000  # words whose usual pieces a Python worker keeps
 KEPT = 100  # characters; longer words are cut up one by one and not kept
-HELD = 1 << 19  # characters of text whose new words are cut up together
+HELD = 1 << 19  # characters of text whose words are cut up together
+TOGETHER = 1 << 14  # words of about one length in a turn
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
 BREAK = re.compile("[^ ]( )")  # a unit begins at such a space
@@ -49,7 +50,7 @@ class Pieces:
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
         self.ids, self.scores, self.spelled, self.bytes = {}, {}, [], [0] * 256
-        self.known: dict[int, Known] = {}  # kept by a worker from one task to the next
+        self.known = Known()  # kept by a worker from one task to the next
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -106,10 +107,21 @@ def segment(unit: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
     return out
 
 
-def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int) -> list[bytes]:
-    """What ``segment`` gives for each unit, as packed 32-bit ids.
+def merge_hash(piece: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (piece * 0x9E3779B1 ^ place * 0x85EBCA77).view(np.uint64)
+
+
+def skipped(keys: np.ndarray, merges: np.ndarray, below: int) -> np.ndarray:
+    """Whether dropout skips each merge, as in ``segment``."""
+    return ((keys ^ merges) * np.uint64(0xC2B2AE3D) >> np.uint64(16) & np.uint64(0xFFFFFFFF)) < below
 
-    In each turn, every word merges the best candidate on its agenda."""
+
+def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int | np.ndarray,
+                made: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
+    """What ``segment`` gives for each unit, as packed 32-bit ids; ``key`` may have one for each.
+
+    In each turn, every word merges the best candidate on its agenda.  ``made`` receives the
+    words that merged in a turn and the hashes of their merges without the key."""
     codes = np.frombuffer("\0".join([*units, ""]).encode("utf-32-le"), np.uint32)  # a null ends each word
     lengths = np.fromiter(map(len, units), np.int64, len(units)) + 1
     starts = np.cumsum(lengths) - lengths
@@ -118,6 +130,7 @@ def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int) -> l
     there[starts - 1] = False
     after, before = np.roll(np.arange(len(codes)), -1), np.arange(len(codes)) - 1
     none, below = np.iinfo(np.int64).max, int(dropout * (1 << 32))
+    keys = np.repeat(np.broadcast_to(np.asarray(key, np.uint64), len(units)), lengths)
     agenda, merged = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
 
     def offer(i: np.ndarray) -> None:
@@ -125,13 +138,15 @@ def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int) -> l
         pair = symbols[i] << 21 | symbols[after[i]]
         at = np.searchsorted(pieces.pairs, pair)
         piece, good = pieces.merged[at], pieces.pairs[at] == pair
-        mixed = np.uint64(key) ^ (piece * 0x9E3779B1).view(np.uint64) ^ (places[i] * 0x85EBCA77).view(np.uint64)
-        good &= (mixed * np.uint64(0xC2B2AE3D) >> np.uint64(16) & np.uint64(0xFFFFFFFF)) >= below
+        if below:
+            good &= ~skipped(keys[i], merge_hash(piece, places[i]), below)
         agenda[i], merged[i] = np.where(good, pieces.ranks[piece] << 32 | i, none), piece
 
     offer(np.arange(len(codes)))
     while len(i := (best := np.minimum.reduceat(agenda, starts))[best < none] & 0xFFFFFFFF):
         j = after[i]
+        if made is not None:
+            made.append((np.flatnonzero(best < none), merge_hash(merged[i], places[i])))
         symbols[i], there[j], agenda[j] = merged[i], False, none
         after[i] = after[j]
         before[after[j]] = i
@@ -146,47 +161,77 @@ def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int) -> l
     return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
-class Known(dict):
-    """The pieces of the words met so far, as packed 32-bit ids, under one draw.
-
-    ``long`` has the longer words, which all draws share."""
-
-    def __init__(self, pieces: Pieces, dropout: float, key: int, long: Known | None = None):
-        self.rule, self.long = (pieces, dropout, key), long
-
-    def __missing__(self, unit: str) -> bytes:
-        return array("i", segment(unit, *(self.long or self).rule)).tobytes()
-
-    def learn(self, units: Iterable[str]) -> None:
-        """Cut up all new words of up to ``KEPT`` characters together."""
-        new = [u for u in units if u not in self and len(u) <= KEPT]
-        if self.long is not None:
-            self.long.learn(long := [u for u in new if len(u) > SHORT])
-            self.update((u, self.long[u]) for u in long)
-            new = [u for u in new if len(u) <= SHORT]
-        if new:
-            self.update(zip(new, segment_all(new, *self.rule)))
+class Known:
+    """The usual pieces of the words met so far, as packed 32-bit ids, and the merges that lead there.
+
+    ``at`` numbers the words, ``sizes`` has their characters; the merges of word ``i`` are ``merges[ends[i]:ends[i + 1]]``."""
+
+    def __init__(self):
+        self.at: dict[str, int] = {}
+        self.spelled: list[bytes] = []
+        self.merges, self.ends, self.sizes = np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, np.uint8)
+
+    def learn(self, units: Iterable[str], pieces: Pieces) -> None:
+        new = sorted((u for u in units if u not in self.at), key=len)
+        merges, ends = [self.merges], [self.ends]
+        for start in range(0, len(new), TOGETHER):
+            part, made = new[start:start + TOGETHER], [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+            self.at.update(zip(part, range(len(self.spelled), len(self.spelled) + len(part))))
+            self.spelled += segment_all(part, pieces, 0, 0, made)
+            words, hashes = map(np.concatenate, zip(*made))
+            merges.append(hashes[np.argsort(words, kind="stable")])
+            ends.append(ends[-1][-1] + np.cumsum(np.bincount(words, minlength=len(part))))
+        self.merges, self.ends = np.concatenate(merges), np.concatenate(ends)
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.uint8, len(new))])
+
+    def lose(self, words: np.ndarray, keys: np.ndarray, below: int) -> np.ndarray:
+        """The places in ``words`` of those that lose a merge under their key."""
+        counts = self.ends[words + 1] - self.ends[words]
+        owner = np.repeat(np.arange(len(words)), counts)
+        merges = self.merges[np.arange(len(owner)) + (self.ends[words] - np.cumsum(counts) + counts)[owner]]
+        return np.unique(owner[skipped(keys[owner], merges, below)])
+
+
+def spell(texts: list[tuple[int, list[str]]], pieces: Pieces, dropout: float) -> list[bytes]:
+    """The packed ids of each text, given as its key and its units."""
+    below, words = int(dropout * (1 << 32)), [{*units} for _, units in texts]
+    long = [[u for u in own if len(u) > KEPT] for own in words]
+    words = [[*own.difference(far)] for own, far in zip(words, long)]
+    if len(pieces.known.at) > CACHED:
+        pieces.known = Known()
+    known = pieces.known
+    known.learn(set().union(*words), pieces)
+    flat = [u for own in words for u in own]
+    at = np.fromiter(map(known.at.__getitem__, flat), np.int64, len(flat))
+    found = [known.spelled[i] for i in at.tolist()]
+    if below:
+        keys = np.repeat(np.array([key for key, _ in texts], np.uint64), [*map(len, words)])
+        anew = known.lose(at, keys, below)
+        anew = anew[np.argsort(known.sizes[at[anew]], kind="stable")]
+        for start in range(0, len(anew), TOGETHER):
+            part = anew[start:start + TOGETHER]
+            for i, ids in zip(part.tolist(), segment_all([flat[i] for i in part.tolist()], pieces, dropout, keys[part])):
+                found[i] = ids
+    out, rest = [], iter(found)
+    for (key, units), own, far in zip(texts, words, long):
+        spelled = dict(zip(own, rest))
+        spelled.update((u, array("i", segment(u, pieces, dropout, key)).tobytes()) for u in far)
+        out.append(b"".join(map(spelled.__getitem__, units)))
+    return out
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, key: str = "doc_id",
-           text: str = "text") -> DataFrame:
+           text: str = "text", copy: str | None = None) -> DataFrame:
     """``key, ids`` for every row: the piece ids of the text.
 
     ``dropout`` is the share of merges that are skipped; 0 gives the model's usual pieces.
-    The seed and the row's key choose one of ``DRAWS`` spellings for all short words of a text.  Null
-    and empty texts have no pieces.  The file is read on the driver only."""
+    Which ones follows from the seed, the row's key and, where rows repeat, the number of the
+    repeat in the column ``copy``; a word that a text has twice is cut up alike there.  Null and
+    empty texts have no pieces.  The file is read on the driver only."""
     if not 0 <= dropout < 1:
         raise ValueError("dropout must lie in [0, 1)")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
-    def known(draw: int) -> Known:
-        pieces, keyed = shared.value, lambda d: xxhash.xxh64_intdigest(b"%d" % d, seed)
-        if LONG not in pieces.known or len(pieces.known[LONG]) > 4 * CACHED:
-            pieces.known = {LONG: Known(pieces, dropout, keyed(LONG))}
-        if draw not in pieces.known or len(pieces.known[draw]) > CACHED:
-            pieces.known[draw] = Known(pieces, dropout, keyed(draw), pieces.known[LONG])
-        return pieces.known[draw]
-
     def groups(texts: pa.Array, draws: list[int]) -> Iterator[list[tuple[int, int, list[str]]]]:
         """Units of about ``HELD`` characters at a time, as ``(row, draw, units)``; a long text is in
         several groups."""
@@ -206,17 +251,14 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[] for _ in range(len(batch))]
-            for group in groups(batch["text"], batch["draw"].to_pylist()):
-                words = {draw: known(draw) for draw in sorted({draw for _, draw, _ in group})}
-                for draw, spelled in words.items():
-                    spelled.learn(set().union(*(units for _, of, units in group if of == draw)))
-                for row, draw, units in group:
-                    found[row].append(b"".join(map(words[draw].__getitem__, units)))
+            for group in groups(batch["text"], batch["draw"].to_numpy().view(np.uint64).tolist()):
+                for (row, *_), ids in zip(group, spell([text for _, *text in group], shared.value, dropout)):
+                    found[row].append(ids)
             ids = [np.frombuffer(b"".join(x), np.int32) for x in found]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
 
     rows = docs.select(F.col(key).alias("id"), no_null(text).alias("text"),
-                       F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(DRAWS if dropout else 1)).alias("draw"))
+                       F.xxhash64(key, F.lit(seed), *[copy] * (copy is not None)).alias("draw"))
     return rows.mapInArrow(work, f"`{key}` {rows.schema['id'].dataType.simpleString()}, ids array<int>")
 
 

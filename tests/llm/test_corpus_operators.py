@@ -246,3 +246,16 @@ def test_words_cut_up_together_or_alone(dropout):
     alone = [sentencepiece_dropout.segment(u, pieces, dropout, 12345678901234567890) for u in units]
     together = sentencepiece_dropout.segment_all(units, pieces, dropout, 12345678901234567890)
     assert [np.frombuffer(x, np.int32).tolist() for x in together] == alone
+
+
+def test_every_text_has_spellings_of_its_own(spark):
+    text = "the unbelievable international understanding cat"
+    df = spark.createDataFrame([(i, text, c) for i in range(100) for c in (1, 2)], "doc_id long, text string, copy int")
+    pieces = sentencepiece_dropout.Pieces(jobs.piece_model())
+    got = sentencepiece_dropout.encode(df, jobs.piece_model(), 0.2, copy="copy").collect()
+    draws = [r[0] % (1 << 64) for r in df.selectExpr("xxhash64(doc_id, 42, copy)").collect()]
+    units = sentencepiece_dropout.UNIT.findall(" " + text)
+    want = [[sentencepiece_dropout.segment(u, pieces, 0.2, draw) for u in units] for draw in draws]
+    assert [r["ids"] for r in got] == [sum(w, []) for w in want]
+    assert all(len({tuple(w[i]) for w in want}) > 4 for i in (1, 2, 3))
+    assert sum(a["ids"] != b["ids"] for a, b in zip(got[::2], got[1::2])) > 80
