@@ -7,22 +7,23 @@ of them are removed.  A document that keeps too little of its text is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskwell.llm.common import no_null, stored, word_count
+from maskwell.llm.common import let, no_null, stored, word_count
 
 LEAST_WORDS = 50  # a shorter document is rejected
 REPEATED = 0.5  # so is one with a larger share of its words in repeated windows
 LINE_WORDS = 3  # shorter lines recur by chance
-LINE_SHARE = 0.05  # of a host's documents that may share a line
-LINE_DOCUMENTS = 20  # documents that may share a line on any host
+LINE_DOCUMENTS = 20  # documents that may share a line, however large the host
 LEFT = 0.3  # of a document's words that must remain
 BROADCAST_LINES = 1_000_000  # 8 bytes each
+# A word, or three characters of a script that puts no spaces between words.
+LINE_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{3}|[^ ]+"
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -55,29 +56,32 @@ def _statistics(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([statistics(t) for t in text], columns=[c.split()[0] for c in STATISTICS.split(", ")])
 
 
-def _line_hashes(text: Column) -> Column:
-    """A hash for each line of a text, equal for lines that differ only in case, digits,
-    punctuation or spacing; null for lines of fewer than ``LINE_WORDS`` words."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"\p{N}+", "0"), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), lambda x: F.when(
-        F.length(F.btrim(x)) - F.length(F.replace(F.btrim(x), F.lit(" "), F.lit(""))) >= LINE_WORDS - 1,
-        F.xxhash64(F.btrim(x))))
+def _lines(text: Column, value: Callable[[Column, Column], Column]) -> Column:
+    """``value(hash, plain line)`` for each line of a text.
 
+    Hashes are equal for lines that differ only in case, digits, punctuation or spacing, and null
+    for lines without letters or digits.  Lines of numbers only must have the same numbers."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"\p{N}+", "0"), r"[^\p{L}\p{M}\p{N}\n]+", " ")
+    hashed = lambda x, own: F.when(x != "", F.xxhash64(F.when(F.translate(x, "0 ", "") == "", F.btrim(own)).otherwise(x)))
+    return let(F.split(text, "\n"), lambda own: F.transform(
+        F.split(plain, "\n"), lambda x, i: let(F.btrim(x), lambda y: value(hashed(y, own[i]), y))))
 
-def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``host, frequent``: the hashes of the lines in more than ``LINE_SHARE`` of a host's
-    documents and in more than ``LINE_DOCUMENTS``; equal texts count as one document.
 
-    A host's list is no longer than its documents' mean number of lines / ``LINE_SHARE``."""
-    lines = docs.select(F.col(host).alias("host"), F.xxhash64(no_null(text)).alias("document"),
-                        F.explode(F.array_distinct(_line_hashes(no_null(text)))).alias("line")).distinct()
-    lines = stored(lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
-                   .where(F.col("documents") > LINE_DOCUMENTS).where("line is not null"), "line_counts")
-    sizes = (docs.select(F.col(host).alias("size_host"), F.xxhash64(no_null(text)).alias("document")).distinct()
-             .groupBy("size_host").agg(F.count("*").alias("all")))
-    return (lines.join(sizes, F.col("host").eqNullSafe(F.col("size_host")))
-            .where(F.col("documents") > LINE_SHARE * F.col("all"))
-            .groupBy("host").agg(F.collect_list("line").alias("frequent")))
+def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """``host, document, frequent``: for each text, by its hash, the hashes of its lines that
+    more than ``LINE_DOCUMENTS`` documents of the host have; equal texts count as one document.
+
+    Texts without such lines are left out."""
+    found = _lines(no_null(text), lambda h, x: F.struct(
+        h.alias("line"), (F.regexp_count(x, F.lit(LINE_WORD)) >= LINE_WORDS).alias("long")))
+    texts = stored(docs.select(F.col(host).alias("host"), F.xxhash64(no_null(text)).alias("document"),
+                               F.array_distinct(found).alias("lines")).dropDuplicates(["host", "document"]), "lines")
+    lines = texts.select("host", "document", F.inline("lines")).where("line is not null")
+    frequent = stored(lines.groupBy("host", "line", "long").agg(F.count("*").alias("documents"))
+                      .where(F.col("documents") > LINE_DOCUMENTS).where("long")
+                      .select(F.col("host").alias("of"), F.col("line").alias("often")), "line_counts")
+    return (lines.join(frequent, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")))
+            .groupBy("host", "document").agg(F.collect_list("line").alias("frequent")))
 
 
 def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
@@ -94,11 +98,12 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host:
         frequent = F.broadcast(frequent)
     rows = docs.select(F.col(key), F.col(host).alias("of"), no_null(text).alias("text"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
-    hashes = _line_hashes(F.col("text"))
+    hashes = _lines(F.col("text"), lambda h, x: h)
     left = F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), hashes.alias("hash")),
                     lambda x: ~F.coalesce(F.array_contains("frequent", x["hash"]), F.lit(False)))
     cleaned = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left["line"], "\n"))
-    joined = rows.join(frequent, F.col("of").eqNullSafe(F.col("host")), "left")
+    joined = rows.join(frequent, F.col("of").eqNullSafe(F.col("host"))
+                       & (F.xxhash64("text") == F.col("document")), "left")
     judged = (joined.select(key, "carried", cleaned.alias("cleaned"), F.pandas_udf(_statistics, STATISTICS)(F.col("text").cast("binary")).alias("s"))
               .select(key, "carried", "s.*", "cleaned")
               .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)

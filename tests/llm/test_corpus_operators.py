@@ -137,6 +137,13 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert got[101]["kept"] and notice in got[101]["cleaned"]
 
 
+def test_lines_of_a_large_host_are_removed(spark):
+    notice = "All rights reserved by us"
+    texts = [(i, f"{words(i, 60)}\n{i} {i} {i}" + f"\n{notice}" * (i < 30), "h") for i in range(1000)]
+    got = by_id(line_rules.apply_rules(spark.createDataFrame(texts, "doc_id long, text string, source string")))
+    assert all(got[i]["cleaned"] == f"{words(i, 60)}\n{i} {i} {i}" for i in range(1000))
+
+
 def test_quotations_lead_to_the_message_that_wrote_them(spark):
     # made-up mail thread
     mails = [(1, 0, "First point.\n\nSecond point."), (1, 1, "> first   POINT\n\nYes."), (1, 2, "> Second\n> point\nNo."),
