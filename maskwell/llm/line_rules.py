@@ -20,6 +20,7 @@ LEAST_WORDS = 50  # a shorter document is rejected
 REPEATED = 0.5  # so is one with a larger share of its words in repeated windows
 LINE_WORDS = 3  # shorter lines recur by chance
 LINE_DOCUMENTS = 20  # documents that may share a line, however large the host
+SHORT_SHARE = 0.1  # of a host's documents that may share a shorter line
 LEFT = 0.3  # of a document's words that must remain
 BROADCAST_LINES = 1_000_000  # 8 bytes each
 # A word, or three characters of a script that puts no spaces between words.
@@ -70,6 +71,7 @@ def _lines(text: Column, value: Callable[[Column, Column], Column]) -> Column:
 def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """``host, document, frequent``: for each text, by its hash, the hashes of its lines that
     more than ``LINE_DOCUMENTS`` documents of the host have; equal texts count as one document.
+    Lines of fewer than ``LINE_WORDS`` words must also be in more than ``SHORT_SHARE`` of them.
 
     Texts without such lines are left out."""
     found = _lines(no_null(text), lambda h, x: F.struct(
@@ -77,8 +79,11 @@ def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") ->
     texts = stored(docs.select(F.col(host).alias("host"), F.xxhash64(no_null(text)).alias("document"),
                                F.array_distinct(found).alias("lines")).dropDuplicates(["host", "document"]), "lines")
     lines = texts.select("host", "document", F.inline("lines")).where("line is not null")
+    sizes = texts.groupBy(F.col("host").alias("size_host")).agg(F.count("*").alias("all"))
     frequent = stored(lines.groupBy("host", "line", "long").agg(F.count("*").alias("documents"))
-                      .where(F.col("documents") > LINE_DOCUMENTS).where("long")
+                      .where(F.col("documents") > LINE_DOCUMENTS)
+                      .join(sizes, F.col("host").eqNullSafe(F.col("size_host")))
+                      .where(F.col("long") | (F.col("documents") > SHORT_SHARE * F.col("all")))
                       .select(F.col("host").alias("of"), F.col("line").alias("often")), "line_counts")
     return (lines.join(frequent, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")))
             .groupBy("host", "document").agg(F.collect_list("line").alias("frequent")))

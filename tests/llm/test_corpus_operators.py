@@ -144,6 +144,12 @@ def test_lines_of_a_large_host_are_removed(spark):
     assert all(got[i]["cleaned"] == f"{words(i, 60)}\n{i} {i} {i}" for i in range(1000))
 
 
+def test_short_lines_that_many_documents_share_are_removed(spark):
+    texts = [(i, f"Home\n{words(i, 60)}\nContact us\n版权所有\n{i}" + "\nYes" * (i < 25), "h") for i in range(300)]
+    got = by_id(line_rules.apply_rules(spark.createDataFrame(texts, "doc_id long, text string, source string")))
+    assert all(got[i]["cleaned"] == f"{words(i, 60)}\n{i}" + "\nYes" * (i < 25) for i in range(300))
+
+
 def test_quotations_lead_to_the_message_that_wrote_them(spark):
     # made-up mail thread
     mails = [(1, 0, "First point.\n\nSecond point."), (1, 1, "> first   POINT\n\nYes."), (1, 2, "> Second\n> point\nNo."),
