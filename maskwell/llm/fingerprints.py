@@ -6,8 +6,10 @@ minimal ones under a random order, puts them back into text order and hashes tha
 A k-mer carries its occurrence number, so repeats count too.  The more of two texts can
 be aligned by few edits, the more of their tuples agree.
 
-One hash gives all random orders at once: its highest bits deal the numbered k-mers into
-``BINS`` bins, and each bin selects its own minimal k-mers.
+One hash gives most of the random orders at once: its highest bits deal the numbered k-mers into
+bins, one for each tuple.  A tuple's order begins with the k-mers of its own bin; all others follow
+by a second hash keyed by the bin.  So only bins with too few k-mers, as in short texts, look
+through the whole text, and texts of any length compare.
 """
 
 from __future__ import annotations
@@ -43,24 +45,34 @@ def _sketch(kmers: Column, mask: Column) -> Column:
         return let(nth, lambda occurrence: F.transform(
             s, lambda x, i: put(F.xxhash64(kmers[place(x).cast("int")], occurrence[i]), place(x))))
 
-    def tuples(chosen: Column) -> Column:
-        first = F.filter(F.sequence(F.lit(0), F.size(chosen) - 1),
-                         lambda i: (i == 0) | (_bin(chosen[i]) != _bin(chosen[i - 1])))
-        members = lambda i: F.filter(F.slice(chosen, i + 1, TUPLE), lambda x: _bin(x) == _bin(chosen[i]))
-        in_order = lambda i: F.transform(F.array_sort(F.transform(members(i), place)),
-                                         lambda p: kmers[p.cast("int")])
-        return F.transform(first, lambda i: (_bin(chosen[i]) * 65536 + F.pmod(
-            F.xxhash64(in_order(i)), F.lit(65536))).cast("int"))
+    def hashed(b: Column, members: Column) -> Column:
+        in_order = F.transform(F.array_sort(F.transform(members, place)), lambda p: kmers[p.cast("int")])
+        return (b * 65536 + F.pmod(F.xxhash64(in_order), F.lit(65536))).cast("int")
+
+    def filled(s: Column, b: Column) -> Column:
+        """The minimal k-mers of the whole text in the order of bin ``b``."""
+        order = F.transform(s, lambda x: put(F.when(_bin(x) == b, F.lit(-1 << 63)).otherwise(
+            F.shiftrightunsigned(F.xxhash64(F.shiftrightunsigned(x, 32), b), 1)), place(x)))
+        return F.slice(F.sort_array(order), 1, TUPLE)
+
+    def tuples(s: Column, chosen: Column) -> Column:
+        full = F.filter(F.sequence(F.lit(0), F.size(chosen) - 1), lambda i: (
+            (i == 0) | (_bin(chosen[i]) != _bin(chosen[F.greatest(i - 1, F.lit(0))])))
+            & F.coalesce(_bin(F.get(chosen, i + TUPLE - 1)) == _bin(chosen[i]), F.lit(False)))
+        every = F.array(*[F.lit(b).cast("long") for b in range(1 << BINS_LOG2)])
+        return let(full, lambda f: F.sort_array(F.concat(
+            F.transform(f, lambda i: hashed(_bin(chosen[i]), F.slice(chosen, i + 1, TUPLE))),
+            F.transform(F.array_except(every, F.transform(f, lambda i: _bin(chosen[i]))),
+                        lambda b: hashed(b, filled(s, b))))))
 
     by_kmer = F.sort_array(F.transform(kmers, put))
     by_hash = let(by_kmer, lambda s: F.sort_array(numbered(s)))
-    minimal = let(by_hash, lambda s: F.filter(s, lambda x, i: (i < TUPLE) | (
-        _bin(x) != _bin(s[F.greatest(i - TUPLE, F.lit(0))]))))
-    return let(minimal, tuples)
+    minimal = lambda s: F.filter(s, lambda x, i: (i < TUPLE) | (_bin(x) != _bin(s[F.greatest(i - TUPLE, F.lit(0))])))
+    return let(by_hash, lambda s: let(minimal(s), lambda chosen: tuples(s, chosen)))
 
 
 def sketch(text: Column) -> Column:
-    """The fingerprint of a text as an array of integers, one for each bin in use.
+    """The fingerprint of a text as an array of integers, one for each bin.
 
     Every word starts a k-mer; the last ones are shorter.  An empty text counts as one
     empty word, so empty texts equal each other only."""
@@ -71,14 +83,13 @@ def sketch(text: Column) -> Column:
 
 
 def as_text(a: Column) -> Column:
-    """A fingerprint as text: six hex digits for each bin in use."""
+    """A fingerprint as text: six hex digits for each bin."""
     return F.array_join(F.transform(a, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal tuples among the bins that either fingerprint uses (0 to 1)."""
-    bins = lambda s: F.transform(s, lambda x: F.shiftright(x, 16))
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(bins(a), bins(b))).cast("double")
+    """Share of equal tuples (0 to 1)."""
+    return F.size(F.array_intersect(a, b)) / F.lit(float(1 << BINS_LOG2))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -82,6 +82,13 @@ def test_fingerprints_depend_on_order(spark):
     assert 0.2 < near < 0.9
 
 
+def test_fingerprints_of_short_texts_depend_on_order(spark):
+    texts = [words(i, 30).split(" ") for i in range(20)]
+    df = spark.createDataFrame([(" ".join(t), " ".join(t[15:] + t[:15])) for t in texts], "a string, b string")
+    near = df.select(fingerprints.likeness(fingerprints.sketch(df["a"]), fingerprints.sketch(df["b"]))).collect()
+    assert 0.2 < sum(r[0] for r in near) / len(near) < 0.55
+
+
 def test_quality_votes_on_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     scores = jobs.quality_scores(spark, folder)
