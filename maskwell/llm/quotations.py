@@ -2,7 +2,8 @@
 
 Mail and forum replies quote earlier messages in lines that begin with ``>``, once for each
 level.  Passages (runs of lines of one level, ended by a blank line) are normalised and hashed.
-A quoted passage belongs to the first message of the conversation that wrote it, and a reply
+A quoted passage belongs to the first message of the conversation that wrote it; if none wrote the
+whole, this holds for each of its lines and sentences.  A reply
 answers the message that it quotes most at its lowest level.
 """
 
@@ -35,6 +36,14 @@ def _hash(body: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _parts(body: Column) -> Column:
+    """``hash, size`` of the lines and sentences of a passage."""
+    sentences = F.split(F.regexp_replace(body, r"\s*\n\s*", " "), r"(?<=[.!?])\s+|(?<=[。！？])")
+    parts = F.transform(F.concat(F.split(body, "\n"), sentences),
+                        lambda x: F.struct(_hash(x).alias("hash"), F.length(F.btrim(x)).alias("size")))
+    return F.filter(F.array_distinct(parts), lambda x: x["hash"].isNotNull())
+
+
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                     text: str = "text") -> DataFrame:
     """``conversation, turn, text, reply_to, thread, level`` for every row of ``messages``.
@@ -52,7 +61,15 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
                   .select("c", "t", "p.level", _hash(F.col("p.body")).alias("hash"), F.length("p.body").alias("size"))
                   .where("c is not null and t is not null and hash is not null"), "quotations_passages")
     first = stored(said.where("level = 0").groupBy("c", "hash").agg(F.min("t").alias("origin")), "quotations_first")
-    quoted = (said.where("level > 0").join(first, ["c", "hash"]).where("origin < t")
+    whole = said.where("level > 0").join(first, ["c", "hash"]).where("origin < t")
+    bodies = (rows.where("c is not null and t is not null").select("c", "t", F.explode("passages").alias("p"))
+              .select("c", "t", "p.level", "p.body", _hash(F.col("p.body")).alias("hash")).where("hash is not null"))
+    missing = stored(bodies.where("level > 0").join(first, ["c", "hash"], "left").where("origin is null or origin >= t")
+                     .select("c", "t", "level", F.inline(_parts(F.col("body")))), "quotations_parts")
+    wrote = (bodies.where("level = 0").join(missing.select("c").distinct(), "c", "left_semi")
+             .select("c", "t", F.inline(_parts(F.col("body")))).groupBy("c", "hash").agg(F.min("t").alias("origin")))
+    partly = missing.join(wrote, ["c", "hash"]).where("origin < t")
+    quoted = (whole.unionByName(partly)
               .groupBy("c", "t", "origin").agg(F.min("level").alias("level"), F.sum("size").alias("size")))
     answers = quoted.groupBy("c", "t").agg(
         F.max(F.struct(-F.col("level"), "size", "origin"))["origin"].alias("reply_to"))

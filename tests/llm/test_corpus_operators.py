@@ -171,6 +171,14 @@ def test_quotations_lead_to_the_message_that_wrote_them(spark):
     assert got[1, 0]["text"] == "First point.\n\nSecond point." and got[3, 0]["text"] == ""
 
 
+def test_quoted_parts_of_a_paragraph_lead_to_it(spark):
+    # made-up mail thread
+    mails = [(1, 0, "We meet on Monday. Bring the\nplans along. Lunch is at noon."), (1, 1, "> Bring the plans along.\n\nI will."),
+             (1, 2, "> plans along. Lunch is at noon.\nFine."), (1, 3, "> I will.\nThanks."), (1, 4, "> Never said.\nHm.")]
+    got = quotations.link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in got} == {0: None, 1: 0, 2: 0, 3: 1, 4: None}
+
+
 def test_language_scores(docs, none):
     got, learn = by_id(language_model.score_texts(docs, docs.where("doc_id < 15"))), TEXTS[:15]
     tokens = [(t or "").encode().lower().split() + [b""] for t in TEXTS]
