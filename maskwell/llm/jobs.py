@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.llm import (fingerprints, language_model, line_rules, mixing, quality_neighbours, sentencepiece_dropout,
+from maskwell.llm import (byte_pairs, fingerprints, language_model, line_rules, mixing, quality_neighbours, sentencepiece_dropout,
                           sharding, simhash, warc)
 from maskwell.sources.tables import read_table
 
@@ -79,3 +79,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it is in."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The byte-level tokens of every document, and the bytes decoded from them, by their digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
