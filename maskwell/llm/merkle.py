@@ -12,6 +12,7 @@ leaf's witness then goes on with that of its block.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from hashlib import sha256
 
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskwell.llm.common import stored
+from maskwell.operators.integrity import key_ranges
 
 ARITY = 8
 HEIGHT = 4  # levels of a block, which has up to 8^4 nodes
-RANGE = 1 << 18  # rows that are numbered together, about
 PATH = "array<struct<left string, right string>>"
 
 
@@ -123,19 +124,16 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     """``leaves`` with ``position``, their place in their group by key, and ``total``, its rows.
 
     Ranges of the key are numbered side by side, and their counts give each range its start."""
-    ranges = max(2, leaves.count() // RANGE)
-    number = F.col("id").cast("double")
-    cuts = sorted(set(leaves.select(number.alias("id")).approxQuantile(
-        "id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
-    cut = F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<double>")
-    leaves = leaves.withColumn("range", F.when(number.isNull(), -1).otherwise(F.size(F.filter(cut, lambda c: c <= number))))
+    number = F.coalesce(F.col("id").cast("double"), F.lit(-sys.float_info.max))
+    ranges = max(2, int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    leaves = key_ranges(leaves.withColumn("number", number), "number", ranges).withColumnRenamed("__range", "range")
     before = Window.partitionBy("tree").orderBy("range")
     starts = (leaves.groupBy("tree", "range").agg(F.count("*").alias("n"))
               .select("tree", "range", (F.sum("n").over(before) - F.col("n")).alias("start"),
                       F.sum("n").over(Window.partitionBy("tree")).alias("total")))
     place = F.row_number().over(Window.partitionBy("tree", "range").orderBy("id", "leaf"))
     return (leaves.withColumn("place", place).join(starts, ["tree", "range"])
-            .withColumn("position", F.col("start") + F.col("place") - 1).drop("range", "place", "start"))
+            .withColumn("position", F.col("start") + F.col("place") - 1).drop("number", "range", "place", "start"))
 
 
 def manifest(docs: DataFrame, columns: Sequence[str], key: str = "doc_id", group: str = "lang",

@@ -41,9 +41,8 @@ def expected(rows):
 
 
 @pytest.mark.parametrize("height", [1, 2, 4])
-def test_equals_plain_trees(spark, monkeypatch, height):
+def test_equals_plain_trees(spark, height):
     """With low blocks, the roots of blocks are appended over several rounds."""
-    monkeypatch.setattr(merkle, "RANGE", 100)
     sizes = {"en": 600, "de": 65, "é": 64, "z": 1, None: 9}
     rows = [(i * 5 + j, lang, None if i % 7 == 0 else f"text ß {i}", "x") for j, (lang, n) in enumerate(sizes.items())
             for i in range(n)] + [(None, "en", "no id", "x"), (3, "de", "again", "x"), (3, "de", "again", "x")]
