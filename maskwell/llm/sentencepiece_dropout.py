@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import heapq
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import repeat
 from operator import add
 
 import numpy as np
@@ -31,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from maskwell.llm.common import no_null
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED = 250_000  # words whose usual pieces a Python worker keeps
+CACHED = 100_000  # words whose usual pieces a task keeps
 KEPT = 100  # characters; longer words are cut up one by one and not kept
 HELD = 1 << 19  # characters of text whose words are cut up together
 TOGETHER = 1 << 14  # words of about one length in a turn
@@ -50,7 +50,6 @@ class Pieces:
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
         self.ids, self.scores, self.spelled, self.bytes = {}, {}, [], [0] * 256
-        self.known = Known()  # kept by a worker from one task to the next
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -117,8 +116,9 @@ def skipped(keys: np.ndarray, merges: np.ndarray, below: int) -> np.ndarray:
 
 
 def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int | np.ndarray,
-                made: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
-    """What ``segment`` gives for each unit, as packed 32-bit ids; ``key`` may have one for each.
+                made: list[tuple[np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """What ``segment`` gives for each unit: all ids in a row, and how many each unit has; ``key``
+    may have one for each.
 
     In each turn, every word merges the best candidate on its agenda.  ``made`` receives the
     words that merged in a turn and the hashes of their merges without the key."""
@@ -157,67 +157,83 @@ def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int | np.
     ids = np.repeat(symbols, width).astype(np.int32)
     ids[np.repeat(other, width)] = np.array(pieces.bytes, np.int32)[
         np.frombuffer(codes[other].tobytes().decode("utf-32-le").encode(), np.uint8)]
-    ends, packed = (4 * np.cumsum(np.add.reduceat(width, starts))).tolist(), ids.tobytes()
-    return [packed[a:b] for a, b in zip([0, *ends], ends)]
+    return ids, np.add.reduceat(width, starts, dtype=np.int64)
 
 
 class Known:
-    """The usual pieces of the words met so far, as packed 32-bit ids, and the merges that lead there.
+    """The usual pieces of the words met so far, and the merges that lead there.
 
-    ``at`` numbers the words, ``sizes`` has their characters; the merges of word ``i`` are ``merges[ends[i]:ends[i + 1]]``."""
+    ``at`` numbers the words.  Word ``i`` has the pieces ``ids[starts[i]:starts[i + 1]]`` and the merges
+    ``merges[ends[i]:ends[i + 1]]``, and ``sizes`` its characters."""
 
     def __init__(self):
         self.at: dict[str, int] = {}
-        self.spelled: list[bytes] = []
+        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
         self.merges, self.ends, self.sizes = np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, np.uint8)
 
-    def learn(self, units: Iterable[str], pieces: Pieces) -> None:
-        new = sorted((u for u in units if u not in self.at), key=len)
-        merges, ends = [self.merges], [self.ends]
+    def learn(self, units: set[str], pieces: Pieces) -> None:
+        """Cut up new words.  When too many are known, all others are forgotten."""
+        if len(self.at) > CACHED:
+            self.__init__()
+        new = sorted(units - self.at.keys(), key=len)
+        ids, starts, merges, ends = [self.ids], [self.starts], [self.merges], [self.ends]
+        self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
         for start in range(0, len(new), TOGETHER):
             part, made = new[start:start + TOGETHER], [(np.empty(0, np.int64), np.empty(0, np.uint64))]
-            self.at.update(zip(part, range(len(self.spelled), len(self.spelled) + len(part))))
-            self.spelled += segment_all(part, pieces, 0, 0, made)
+            cut, counts = segment_all(part, pieces, 0, 0, made)
+            ids.append(cut)
+            starts.append(starts[-1][-1] + np.cumsum(counts))
             words, hashes = map(np.concatenate, zip(*made))
             merges.append(hashes[np.argsort(words, kind="stable")])
             ends.append(ends[-1][-1] + np.cumsum(np.bincount(words, minlength=len(part))))
-        self.merges, self.ends = np.concatenate(merges), np.concatenate(ends)
+        self.ids, self.starts, self.merges, self.ends = map(np.concatenate, (ids, starts, merges, ends))
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.uint8, len(new))])
 
     def lose(self, words: np.ndarray, keys: np.ndarray, below: int) -> np.ndarray:
         """The places in ``words`` of those that lose a merge under their key."""
-        counts = self.ends[words + 1] - self.ends[words]
-        owner = np.repeat(np.arange(len(words)), counts)
-        merges = self.merges[np.arange(len(owner)) + (self.ends[words] - np.cumsum(counts) + counts)[owner]]
+        owner, merges = pick(self.merges, self.ends[words], self.ends[words + 1] - self.ends[words])
         return np.unique(owner[skipped(keys[owner], merges, below)])
 
 
-def spell(texts: list[tuple[int, list[str]]], pieces: Pieces, dropout: float) -> list[bytes]:
-    """The packed ids of each text, given as its key and its units."""
-    below, words = int(dropout * (1 << 32)), [{*units} for _, units in texts]
-    long = [[u for u in own if len(u) > KEPT] for own in words]
-    words = [[*own.difference(far)] for own, far in zip(words, long)]
-    if len(pieces.known.at) > CACHED:
-        pieces.known = Known()
-    known = pieces.known
-    known.learn(set().union(*words), pieces)
-    flat = [u for own in words for u in own]
-    at = np.fromiter(map(known.at.__getitem__, flat), np.int64, len(flat))
-    found = [known.spelled[i] for i in at.tolist()]
-    if below:
-        keys = np.repeat(np.array([key for key, _ in texts], np.uint64), [*map(len, words)])
-        anew = known.lose(at, keys, below)
-        anew = anew[np.argsort(known.sizes[at[anew]], kind="stable")]
-        for start in range(0, len(anew), TOGETHER):
-            part = anew[start:start + TOGETHER]
-            for i, ids in zip(part.tolist(), segment_all([flat[i] for i in part.tolist()], pieces, dropout, keys[part])):
-                found[i] = ids
-    out, rest = [], iter(found)
-    for (key, units), own, far in zip(texts, words, long):
-        spelled = dict(zip(own, rest))
-        spelled.update((u, array("i", segment(u, pieces, dropout, key)).tobytes()) for u in far)
-        out.append(b"".join(map(spelled.__getitem__, units)))
-    return out
+def pick(pool: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``pool`` in a row, and for each value the slice that it is from."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, pool[np.arange(len(owner)) + (starts - np.cumsum(counts) + counts)[owner]]
+
+
+def spell(texts: list[tuple[int, list[str]]], pieces: Pieces, known: Known, dropout: float) -> list[np.ndarray]:
+    """The ids of each text, given as its key and its units."""
+    flat = [u for _, units in texts for u in units]
+    words = {*flat}
+    far = {u for u in words if len(u) > KEPT}
+    known.learn(words - far, pieces)
+    at = np.fromiter(map(known.at.get, flat, repeat(-1)), np.int64, len(flat))
+    text = np.repeat(np.arange(len(texts)), [len(units) for _, units in texts])
+    keys, below = np.array([key for key, _ in texts], np.uint64)[text], int(dropout * (1 << 32))
+    starts, counts = known.starts[at], known.starts[at + 1] - known.starts[at]
+    pool, size = [known.ids], len(known.ids)
+    near = np.flatnonzero(at >= 0)
+    anew = near[known.lose(at[near], keys[near], below)] if below else near[:0]
+    if len(anew):
+        # a word that a text has twice is cut up once
+        _, first, same = np.unique(text[anew] * len(known.at) + at[anew], return_index=True, return_inverse=True)
+        order = np.argsort(known.sizes[at[anew[first]]], kind="stable")
+        first, place = anew[first[order]], np.argsort(order)[same]
+        sizes = []
+        for start in range(0, len(first), TOGETHER):
+            part = first[start:start + TOGETHER]
+            ids, count = segment_all([flat[i] for i in part.tolist()], pieces, dropout, keys[part])
+            pool.append(ids)
+            sizes.append(count)
+        sizes = np.concatenate(sizes)
+        starts[anew], counts[anew] = (size + np.cumsum(sizes) - sizes)[place], sizes[place]
+        size += sizes.sum()
+    for i in np.flatnonzero(at < 0).tolist() if far else ():
+        pool.append(np.array(segment(flat[i], pieces, dropout, int(keys[i])), np.int32))
+        starts[i], counts[i] = size, len(pool[-1])
+        size += len(pool[-1])
+    owner, ids = pick(np.concatenate(pool), starts, counts)
+    return np.split(ids, np.searchsorted(text[owner], np.arange(1, len(texts))))
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, key: str = "doc_id",
@@ -249,12 +265,13 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
         yield group
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Known()
         for batch in batches:
-            found = [[] for _ in range(len(batch))]
+            found = [[np.empty(0, np.int32)] for _ in range(len(batch))]
             for group in groups(batch["text"], batch["draw"].to_numpy().view(np.uint64).tolist()):
-                for (row, *_), ids in zip(group, spell([text for _, *text in group], shared.value, dropout)):
+                for (row, *_), ids in zip(group, spell([text for _, *text in group], shared.value, known, dropout)):
                     found[row].append(ids)
-            ids = [np.frombuffer(b"".join(x), np.int32) for x in found]
+            ids = [np.concatenate(x) for x in found]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
 
     rows = docs.select(F.col(key).alias("id"), no_null(text).alias("text"),

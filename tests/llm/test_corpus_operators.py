@@ -273,7 +273,7 @@ def test_words_cut_up_together_or_alone(dropout):
     units = [" the", " unbelievable", "\n", "   ", " a▁b", "\0", " héllo", "日本語", " 🙂é🙂", " " + "abc" * 20]
     alone = [sentencepiece_dropout.segment(u, pieces, dropout, 12345678901234567890) for u in units]
     together = sentencepiece_dropout.segment_all(units, pieces, dropout, 12345678901234567890)
-    assert [np.frombuffer(x, np.int32).tolist() for x in together] == alone
+    assert [x.tolist() for x in np.split(together[0], np.cumsum(together[1])[:-1])] == alone
 
 
 def test_every_text_has_spellings_of_its_own(spark):
