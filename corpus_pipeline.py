@@ -30,20 +30,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.select(COLUMNS).where(quality_neighbours.score(model, F.col("text")) >= jobs.GOOD)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own``, which tells documents apart whose ids are null or repeated."""
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("digest"))
+    return docs.select(*COLUMNS, own.alias("own"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    first = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
-    return (docs.select(COLUMNS).join(first.distinct(), F.col("doc_id").eqNullSafe(F.col("first")))
-            .dropDuplicates(["doc_id"]).select(COLUMNS))
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Documents with null or repeated ids count each; among them the smallest hash of the text decides."""
+    docs = identified(docs)
+    first = simhash.near_duplicates(docs, key="own").select(F.col("component_id").alias("first")).distinct()
+    return docs.join(first, F.col("own").eqNullSafe(F.col("first"))).dropDuplicates(["own"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights.
 
     A document comes as often as the mix takes its words, rounded."""
+    docs = identified(docs)
     times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
-    taken = mixing.mix(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id")).agg(times).where("times > 0")
-    return (docs.select(COLUMNS).join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
+    taken = mixing.mix(docs, key="own").where("taken > 0").groupBy(F.col("own").alias("of")).agg(times).where("times > 0")
+    return (docs.join(taken, F.col("own").eqNullSafe(F.col("of")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(COLUMNS))
 
 
