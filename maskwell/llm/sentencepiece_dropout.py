@@ -34,6 +34,7 @@ SPACE = "▁"  # stands for a space inside pieces
 CACHED = 100_000  # words whose usual pieces a task keeps
 KEPT = 100  # characters; longer words are cut up one by one and not kept
 HELD = 1 << 19  # characters of text whose words are cut up together
+ROWS = 1 << 10  # texts that are returned together
 TOGETHER = 1 << 14  # words of about one length in a turn
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
@@ -266,7 +267,7 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Known()
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             found = [[np.empty(0, np.int32)] for _ in range(len(batch))]
             for group in groups(batch["text"], batch["draw"].to_numpy().view(np.uint64).tolist()):
                 for (row, *_), ids in zip(group, spell([text for _, *text in group], shared.value, known, dropout)):
