@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskwell.functions import rules
-from maskwell.operators import approx, detect, policy, report, scoring
+from maskwell.operators import approx, detect, policy, report, scoring, shapes
 from maskwell.session import run_folder
 from maskwell.sources.tables import ORDER_KEYS, RAW_TABLES, RECORD_TABLES, raw_tables, read_table
 
@@ -185,3 +185,8 @@ def _sample_sql(table: str, order_key: str, columns) -> str:
 
 VALUE_SAMPLE_SQL = "\nUNION ALL\n".join(
     _sample_sql(t, ORDER_KEYS[t], cols) for t, cols in RAW_LAYOUTS.items())
+
+
+def rare_value_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the record tables that are not written as their column usually is."""
+    return reduce(DataFrame.unionByName, map(shapes.rare_shapes, raw_tables(spark, folder, RECORD_TABLES)))

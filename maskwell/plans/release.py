@@ -9,15 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.functions import rules
-from maskwell.operators import free_text, release
+from maskwell.functions import masks, rules
+from maskwell.functions.dates import parse_date
+from maskwell.operators import anonymity, coverage, free_text, linkage, privacy, release, views
 from maskwell.operators.integrity import lookup_join
 from maskwell.plans import warehouse
-from maskwell.session import written
+from maskwell.session import run_folder, written
 from maskwell.sources.tables import read_table
 
 SECRET_CONF = "maskwell.secret.key"  # Spark hides settings with "secret" in their name from its logs
 QUASI_IDENTIFIERS = ("birth_year", "zip_region", "gender", "state")
+PUBLISHED_COLUMNS = ("first_name", "masked_ssn", "birth_year", "gender", "city", "state", "zip_region", "masked_phone")
+LEDGER_CONF = "maskwell.privacy.ledger"
+FIRST_MONTH, MONTHS = "2020-01-01", 84
 LEAST_CLASS = 5
 OLDEST_BIRTH_YEAR = 1936  # who is born then or earlier is 90 or older at the end of 2026
 
@@ -83,3 +87,46 @@ def safe_harbor_visits(spark: SparkSession, folder: str) -> DataFrame:
         F.year("admissions_date").alias("admission_year"),
         F.substring_index("diagnosis", ";", 1).alias("diagnosis"), "medication", "birth_year", "gender", "state",
         "zip_region"), "safe_harbor_visits")
+
+
+def visit_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked visits, each with the masked policy that was in force on the day of admission."""
+    visits = warehouse.accepted(spark, folder, "medical_records").select("record_id", "patient_id", "admissions_date")
+    covered = coverage.policy_in_force(written(visits, "typed_visits"), warehouse.accepted(spark, folder, "insurance"))
+    linked = views.patient_link(covered, warehouse.accepted(spark, folder, "patients"))
+    return publish(linked.select(
+        masks.key_token(F.col("record_id")).alias("record_token"), "patient_token",
+        masks.year_month(F.col("admissions_date")).alias("admissions_period"),
+        masks.key_token(F.col("policy.insurance_id")).alias("insurance_token"), "policy.insurance_provider",
+        masks.extract_year(F.col("policy.policy_effective_date")).alias("policy_effective_year")), "visit_coverage")
+
+
+def k_anonymous_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked patients whose birth year, ZIP region, gender and state are shared by ``LEAST_CLASS`` of them."""
+    people = written(warehouse.analytics_patients(spark, folder).select("patient_token", *QUASI_IDENTIFIERS),
+                     "published_people")
+    return publish(anonymity.generalised(people, LEAST_CLASS).select("patient_token", *QUASI_IDENTIFIERS),
+                   "k_anonymous_patients")
+
+
+def identifying_column_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of published patient columns that single out a twentieth of all patients."""
+    return anonymity.identifying_sets(warehouse.analytics_patients(spark, folder), PUBLISHED_COLUMNS)
+
+
+def patient_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients who may have registered again elsewhere, with the probability of each pair."""
+    people = linkage.comparable(warehouse.accepted(spark, folder, "patients"), "patient_id", F.col("dob"))
+    others = linkage.comparable(read_table(spark, folder, "registrations"), "registration_id", parse_date(F.col("dob")))
+    return linkage.link(written(people, "comparable_patients"), written(others, "comparable_registrations"),
+                        "patient_id", "registration_id")
+
+
+def private_monthly_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients seen per month, with noise that hides each single one.
+
+    Releases that share the folder named by ``maskwell.privacy.ledger`` share a budget; without it,
+    this release has one of its own."""
+    visits = warehouse.accepted(spark, folder, "medical_records").select("patient_id", "admissions_date")
+    ledger = privacy.Ledger(spark, spark.conf.get(LEDGER_CONF, None) or run_folder(spark, "privacy_ledger"))
+    return publish(privacy.monthly_people(visits, ledger, FIRST_MONTH, MONTHS), "monthly_patients")

@@ -67,3 +67,12 @@ def stream_deid_uploads(spark: SparkSession, folder: str) -> DataFrame:
     q = jobs.stream_mask_uploads(spark, folder, _pattern("uploads"), schema, f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out/batch=*/cells")
+
+
+def stream_intake_forms_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every intake form once, however often the feed delivers it."""
+    root = run_folder(spark, "stream_intake_forms_once")
+    schema = read_table(spark, folder, "intake_forms").schema
+    q = jobs.stream_forms_once(spark, folder, _pattern("intake_forms"), schema, f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")

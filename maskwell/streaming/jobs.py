@@ -69,6 +69,21 @@ def stream_deidentify(spark: SparkSession, source: str, glob: str, schema: T.Str
     return writer.start(out)
 
 
+def stream_forms_once(spark: SparkSession, source: str, glob: str, schema: T.StructType, out: str, checkpoint: str,
+                      delay: str = "1 day", max_files: int | None = None, available_now: bool = True):
+    """Append each form to ``out`` once, although the feed repeats some.
+
+    Copies of a form are equal, ``received_at`` included, and the feed comes in that order, give or
+    take ``delay``.  An id is remembered until the feed is that much further.  What comes later still
+    is a copy of a form that is stored, so leaving it out loses nothing."""
+    at = F.col("received_at").cast("timestamp")
+    forms = (file_stream(spark, source, glob, schema, max_files).withColumn("arrived", at)
+             .withWatermark("arrived", delay).dropDuplicates(["form_id", "arrived"]).drop("arrived"))
+    writer = (forms.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(out)
+
+
 def visit_lines(batch: DataFrame, known: DataFrame, accepted: DataFrame) -> DataFrame:
     """Check visit lines against the patient lookups and build their published
     columns; ``reasons`` is empty for an accepted line."""
