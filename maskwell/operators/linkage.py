@@ -52,6 +52,8 @@ def match_probabilities(counts: dict[str, int], least_move: float = 1e-9) -> dic
     """The probability of a match for each pattern of agreements, from how often each occurs.
 
     Agreements are independent within a class; a missing field says nothing."""
+    if not counts:
+        return {}
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], float)
     agree, differ = (np.array([[c == x for c in p] for p in patterns], float) for x in "10")
@@ -62,7 +64,7 @@ def match_probabilities(counts: dict[str, int], least_move: float = 1e-9) -> dic
         both = share * likely[0] + (1 - share) * likely[1]
         return np.divide(share * likely[0], both, out=np.full(len(n), share), where=both > 0)
 
-    while len(patterns):
+    while True:
         match = matches()
         weights = np.array([n * match, n * (1 - match)])
         seen = weights @ (agree + differ)

@@ -4,7 +4,10 @@ over all rows."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from maskwell.operators import detect, policy
 from maskwell.plans import uploads
@@ -105,3 +108,17 @@ def test_uploads_as_a_stream_with_a_stop(spark, small, tmp_path):
                                  str(tmp_path / "checkpoint")).awaitTermination()
     batch = uploads.deidentify_uploads(files, "full", str(tmp_path / "batch"))
     assert rows_of(spark.read.parquet(str(tmp_path / "out/batch=*/cells"))) == rows_of(batch)
+
+
+def test_forms_are_stored_once(spark, odd, tmp_path):
+    """The feed comes in files, in order of arrival, with a stop and a copy of old forms after it."""
+    forms = spark.read.parquet(f"{odd}/intake_forms.parquet")
+    arrivals = sorted(r[0] for r in forms.select("received_at").collect())
+    cuts = [arrivals[0], arrivals[len(arrivals) // 3], arrivals[2 * len(arrivals) // 3], arrivals[-1] + timedelta(1)]
+    feed, out, checkpoint = (str(tmp_path / d) for d in ("feed", "out", "checkpoint"))
+    for a, b in [*zip(cuts, cuts[1:]), cuts[:2]]:  # the last file repeats the first forms
+        part = forms.where((F.col("received_at") >= F.lit(a)) & (F.col("received_at") < F.lit(b)))
+        part.coalesce(1).write.mode("append").parquet(feed)
+        jobs.stream_forms_once(spark, feed, "*.parquet", forms.schema, out, checkpoint, max_files=1).awaitTermination()
+    got = spark.read.parquet(out)
+    assert sorted(map(repr, got.select(forms.columns).collect())) == sorted(map(repr, forms.distinct().collect()))
