@@ -30,6 +30,7 @@ from maskwell.sources import csv_io
 from maskwell.sources.tables import RECORD_TABLES, raw_table
 
 SOURCE_ORDER = "__source_order"
+EXTRA = "__beyond_header"
 
 
 def resolve_policy(prof: DataFrame, mode: str, pinned: Mapping[str, str] | None = None
@@ -88,17 +89,22 @@ def deidentify_table(spark: SparkSession, table: Table, mode: str, out: str | No
 
 
 def deidentify_csv(spark: SparkSession, path: str, mode: str = "full", order_by: str | None = None,
-                   out: str | None = None) -> DataFrame:
-    """Profile, score, transform and write the CSV file (or folder of files) at ``path``.
+                   out: str | None = None, multiline: bool = True) -> DataFrame:
+    """Profile, score, transform and write the CSV file (or folder of files with one header) at ``path``.
 
     The sample takes rows in the numeric order of the column ``order_by``, or else as they
-    stand in the file."""
-    df = csv_io.csv_scan(spark, path)
-    columns = tuple(df.columns)
+    stand in the file.  If rows have fields beyond the header, a last column holds ``REDACTED`` for
+    each of them.  Turn ``multiline`` off for large files without quoted line breaks."""
+    df = csv_io.csv_scan(spark, path, multiline=multiline, extra=EXTRA)
+    columns = tuple(c for c in df.columns if c != EXTRA)
     order = named(order_by).try_cast("decimal(38,0)") if order_by else F.monotonically_increasing_id()
+    df = df.withColumn(SOURCE_ORDER, order)
+    if df.agg(F.count(EXTRA), F.count(named(columns[0]))).first()[0]:  # Spark can't read the former alone
+        name = csv_io.column_names([*columns, "extra_fields"])[-1]
+        df = df.withColumn(name, F.array_join(F.transform(EXTRA, lambda x: F.lit("REDACTED")), ","))
+        columns += (name,)
     name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".csv")
-    table = Table(name, df.withColumn(SOURCE_ORDER, order), (SOURCE_ORDER,), columns)
-    return deidentify_table(spark, table, mode, out)
+    return deidentify_table(spark, Table(name, df.drop(EXTRA), (SOURCE_ORDER,), columns), mode, out)
 
 
 def audit_table(spark: SparkSession, table: Table, out: str | None = None) -> DataFrame:

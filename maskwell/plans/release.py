@@ -75,15 +75,17 @@ def safe_harbor_visits(spark: SparkSession, folder: str) -> DataFrame:
     secret = spark.conf.get(SECRET_CONF, None)
     secret = secret.encode() if secret else secrets.token_bytes(32)
     patients = warehouse.accepted(spark, folder, "patients").where("patient_id is not null").select(
-        "patient_id", release.secret_token(F.col("patient_id"), "patient", secret).alias("patient_token"),
+        "patient_id", F.col("patient_id").alias("known_id"),
         F.greatest(F.year("dob"), F.when(F.col("dob").isNotNull(), OLDEST_BIRTH_YEAR)).alias("birth_year"),
         "gender", "state", F.substring("zip", 1, rules.ZIP_KEEP).alias("zip_region"))
     patients = release.suppress_regions(patients, read_table(spark, folder, "zip_populations"))
-    # Read from files, the patients let a join split one with very many visits.
+    # Read from files, the patients let a join split one with very many visits.  Tokens come last: no
+    # file has them beside the ids.
     visits = lookup_join(warehouse.accepted(spark, folder, "medical_records"),
                          written(patients, "typed_patients"), "patient_id")
     return publish(visits.select(
-        release.secret_token(F.col("record_id"), "visit", secret).alias("visit_token"), "patient_token",
+        release.secret_token(F.col("record_id"), "visit", secret).alias("visit_token"),
+        release.secret_token(F.col("known_id"), "patient", secret).alias("patient_token"),
         F.year("admissions_date").alias("admission_year"),
         F.substring_index("diagnosis", ";", 1).alias("diagnosis"), "medication", "birth_year", "gender", "state",
         "zip_region"), "safe_harbor_visits")

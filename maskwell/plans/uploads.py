@@ -109,10 +109,8 @@ def deidentify_uploads(uploads: DataFrame, mode: str = "full",
     """Mask every uploaded file with its own policy; write one masked CSV and
     one report per file (partitioned by ``upload_id``); return the masked cells.
 
-    Lines are range-partitioned on ``(upload_id, row_no)``, so a very large
-    file is split over several tasks in row order; its folder then holds
-    several part files whose names follow that order, and reading them in name
-    order gives the file.  Fields beyond a file's header are redacted and
+    All lines of a file go to one task, as its whole text did when it was parsed, so every upload
+    becomes one file with one header.  Fields beyond a file's header are redacted and
     counted in its report.  Raw cells go to a folder of their own, never under
     ``out``."""
     spark = uploads.sparkSession
@@ -127,7 +125,7 @@ def deidentify_uploads(uploads: DataFrame, mode: str = "full",
         F.col("value").isNotNull(), "REDACTED").alias("value"))
     cells = masked.select("upload_id", "row_no", "ordinal", "value").union(redacted)
     lines = csv_lines(parsed.where(F.col("row_no") == 0), cells)
-    (lines.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
+    (lines.repartition("upload_id").sortWithinPartitions("upload_id", "row_no")
      .select("upload_id", "value").write.mode(write_mode).partitionBy("upload_id").text(f"{out}/files"))
     extra_fields = extra.groupBy("upload_id").agg(F.count("value").alias("n_extra_fields"))
     (risk_of(parsed, uploads).join(extra_fields, "upload_id", "left").fillna(0, ["n_extra_fields"])

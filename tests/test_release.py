@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from helpers import rows_of
 from pyspark.sql import functions as F
@@ -74,3 +75,13 @@ def test_visits_for_researchers(spark, odd):
         F.year("admissions_date"), F.split("diagnosis", ";")[0], "medication",
         F.when(F.year("dob") < 1936, 1936).otherwise(F.year("dob")), "gender", "state")
     assert rows_of(found.drop("visit_token", "patient_token", "zip_region")) == rows_of(expected)
+
+
+def test_no_file_has_tokens_beside_ids(spark, small, tmp_path):
+    spark.conf.set("maskwell.output.dir", str(tmp_path))
+    try:
+        jobs.safe_harbor_visits(spark, small)
+    finally:
+        spark.conf.unset("maskwell.output.dir")
+    for schema in {tuple(pq.read_schema(f).names) for f in tmp_path.rglob("*.parquet") if f.is_file()}:
+        assert not ("patient_token" in schema and "patient_id" in schema)

@@ -135,3 +135,16 @@ def test_uploads_in_every_mode(spark, tmp_path):
     assert values("mask") == ["X***", "XXX##", "3"]
     assert values("generalize") == ["A***", "021", "3"]
     assert [len(v) for v in values("hash")] == [64, 64, 1]
+
+
+def test_every_upload_becomes_one_file(spark, tmp_path):
+    files = [(i, f"{i}.csv", "a,b\n" + "1,2\n" * 3000) for i in range(6)]  # made up for the test
+    df = spark.createDataFrame(files, "upload_id long, file_name string, body string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        uploads.deidentify_uploads(df, "full", str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for i in range(6):
+        file, = (tmp_path / f"out/files/upload_id={i}").glob("*.txt")
+        assert file.read_text().splitlines() == ["a,b"] + ["1,2"] * 3000
