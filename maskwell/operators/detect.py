@@ -24,7 +24,7 @@ is all that later stages (scores, policies, reports) read.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -130,14 +130,14 @@ def columns_frame(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
         rows, "table_name string, ordinal int, column_name string, values_scanned boolean")
 
 
-def long_values(table: Table, keep_missing: bool = False) -> DataFrame:
+def long_values(table: Table, keep_missing: bool = False, only: Iterable[str] | None = None) -> DataFrame:
     """The table as ``(table_name, ordinal, o0.., value)`` rows, values as
-    text, missing cells dropped unless ``keep_missing``."""
+    text, missing cells dropped unless ``keep_missing``; of the columns ``only``, if given."""
     df = table.df
     dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
     orders = [named(c).alias(f"o{i}") for i, c in enumerate(table.order_by)]
     items = [F.struct(F.lit(i + 1).alias("ordinal"), as_text(named(f.name), f.dataType).alias("value"))
-             for i, f in enumerate(table.profiled()) if is_scannable(dtypes[f.name])]
+             for i, f in enumerate(table.profiled()) if is_scannable(dtypes[f.name]) and (only is None or f.name in only)]
     if not items:
         empty = ", ".join([f"o{i} string" for i in range(len(orders))] + ["ordinal int", "value string"])
         return df.sparkSession.createDataFrame([], f"table_name string, {empty}")
@@ -147,14 +147,48 @@ def long_values(table: Table, keep_missing: bool = False) -> DataFrame:
     return out
 
 
+def first_rows(table: Table, size: int, missing_is_null_only: bool = False) -> list[tuple[Table, list[str]]]:
+    """Parts of a table that hold the first ``size`` values of its columns: the rows up to some key,
+    and the columns that have enough values there.
+
+    Values are counted by ranges of the key, of which each is four times as large as the one
+    before.  Only columns with few values in the first quarter of the keys keep all rows."""
+    columns = [f for f in table.profiled() if is_scannable(f.dataType)]
+    kind = table.df.select(*map(named, table.order_by)).schema.fields
+    if len(kind) != 1 or not isinstance(kind[0].dataType, (T.IntegralType, T.DecimalType)) or not columns:
+        return [(table, [f.name for f in columns])]
+    key = named(table.order_by[0])
+    least, most = table.df.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return [(table, [f.name for f in columns])]
+    cuts = sorted({int(least + (most - least) // 4 ** i) for i in range(5, 0, -1)})
+    place = sum((F.when(key > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    text = lambda f: as_text(named(f.name), f.dataType)
+    held = lambda f: text(f).isNotNull() if missing_is_null_only else ~is_missing(text(f))
+    counts = sorted(table.df.groupBy(place.alias("place"))
+                    .agg(*[F.count_if(held(f)) for f in columns]).collect())
+    parts: dict[int | None, list[str]] = {}
+    for i, f in enumerate(columns):
+        seen, bound = 0, None
+        for row in counts:
+            seen += row[i + 1]
+            if seen >= size and row[0] < len(cuts):
+                bound = cuts[row[0]]
+                break
+        parts.setdefault(bound, []).append(f.name)
+    return [(table if bound is None else replace(table, df=table.df.where(key.isNull() | (key <= bound))), names)
+            for bound, names in parts.items()]
+
+
 def sample_values(table: Table, size: int = rules.SAMPLE_SIZE, missing_is_null_only: bool = False
                   ) -> DataFrame:
     """The first ``size`` non-missing values of each column in the table's row
     order, ties broken by the value text: ``(table_name, ordinal, position, value)``.
 
-    ``missing_is_null_only`` drops only nulls (used to re-scan masked outputs,
-    where missing cells are already null)."""
-    long = long_values(table, keep_missing=missing_is_null_only)
+    Only the rows that can hold them are sorted.  ``missing_is_null_only`` drops only nulls (used to
+    re-scan masked outputs, where missing cells are already null)."""
+    long = reduce(DataFrame.unionByName, [long_values(part, missing_is_null_only, names)
+                                          for part, names in first_rows(table, size, missing_is_null_only)])
     if missing_is_null_only:
         long = long.where(F.col("value").isNotNull())
     orders = [F.col(f"o{i}").asc_nulls_first() for i in range(len(table.order_by))]
