@@ -12,12 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.operators import synth
+from maskwell.functions.dates import parse_date
+from maskwell.operators import resemblance, synth
 from maskwell.session import run_folder
 from maskwell.sources.tables import read_table
 
 DEFAULT_SEED = 42
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
+REGISTRATION_COLUMNS = ("clinic", "gender", "birth_decade", "language", "coverage", "department")
 
 
 def _keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +61,11 @@ def generate_dataset(spark: SparkSession, keys: DataFrame, out: str, seed: int =
 def generate_synthetic_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Generate and write patients, visits and policies for every customer row."""
     return generate_dataset(spark, _keys(spark, folder), run_folder(spark, "synthetic"))
+
+
+def synthetic_registrations(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Invented registrations, as many as there are real ones, in which clinic, gender, decade of
+    birth, language, coverage and department go together as they really do."""
+    decade = (F.floor(F.year(parse_date(F.col("dob"))) / 10) * 10).cast("int")
+    people = read_table(spark, folder, "registrations").withColumn("birth_decade", decade)
+    return resemblance.resembling_rows(people, REGISTRATION_COLUMNS, seed)

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.operators import detect, policy, scoring
+from maskwell.operators import detect, file_counts, policy, scoring
 from maskwell.session import run_folder
 from maskwell.sources import uploads as up
 from maskwell.sources.tables import read_table
 
 KEYS = ("upload_id",)
+COUNTS_CONF = "maskwell.upload.counts"
 
 
 def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +137,14 @@ def deidentify_uploads(uploads: DataFrame, mode: str = "full",
 def deidentify_uploads_full(spark: SparkSession, folder: str) -> DataFrame:
     """Full-mode masking of every uploaded file, each written beside its report."""
     return deidentify_uploads(read_table(spark, folder, "uploads"), "full")
+
+
+def upload_pattern_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Value-pattern counts per column name over the current file of every upload feed.
+
+    Runs that share the folder named by ``maskwell.upload.counts`` read only files that came since
+    the last one; without it, this run counts all current files."""
+    uploads = read_table(spark, folder, "uploads")
+    store = spark.conf.get(COUNTS_CONF, None) or run_folder(spark, "upload_counts")
+    file_counts.count_new_files(uploads, store)
+    return file_counts.current_totals(uploads, store)
