@@ -98,8 +98,11 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     Rows are dealt into ranges of the key, each range also receives the first row of the
     range below it, and a window in each range does the rest: whole rows move once, and
-    only one key for each range meets on the driver.  Null keys come last."""
+    only one key for each range meets on the driver.  Rows without a key have no place in
+    the order: no row precedes them, and they get the values of the largest key, or
+    their own where no row has a key."""
     spark = docs.sparkSession
+    unkeyed, docs = docs.where(F.col(key).isNull()), docs.where(F.col(key).isNotNull())
     ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = sorted(set(docs.select(F.col(key).cast("double").alias("k")).approxQuantile(
         "k", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
@@ -107,15 +110,18 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     ranged = lambda df: df.withColumn("range", F.size(F.filter(cut, lambda c: c <= F.col(key).cast("double"))))
     tops = sorted(ranged(docs.select(key)).groupBy("range").agg(F.max(key).alias("top")).collect())
     if not tops:
-        return docs.select(key, *columns, *[F.col(c).alias(f"next_{c}") for c in columns])
+        return unkeyed.select(key, *columns, *[F.col(c).alias(f"next_{c}") for c in columns])
+    largest = docs.where(F.col(key) == F.lit(tops[-1]["top"])).orderBy(*columns).limit(1).select(F.struct(*columns)).scalar()
+    unkeyed = unkeyed.withColumn("largest", largest).select(
+        key, *columns, *[F.col("largest")[c].alias(f"next_{c}") for c in columns])
     follows = [(r, tops[i - 1]["top"]) for i, (r, _) in enumerate(tops)]
     edges = spark.createDataFrame(follows, f"range int, {key} {docs.schema[key].dataType.simpleString()}")
-    extra = (docs.where(F.col(key).isin([t for _, t in follows if t is not None]))
+    extra = (docs.where(F.col(key).isin([t for _, t in follows]))
              .join(F.broadcast(edges), key).select(key, *columns, "range", F.lit(True).alias("extra")))
     order = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last(key), *columns)
     rows = ranged(docs).select(key, *columns, "range", F.lit(False).alias("extra")).union(extra)
     return (rows.select(key, *columns, "extra", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-            .where(~F.col("extra")).drop("extra"))
+            .where(~F.col("extra")).drop("extra").union(unkeyed))
 
 
 def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,7 +129,8 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     of the next document, and compare: an edited text should stay closer than another one.
 
     Returns ``key, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next``.  Null texts count as empty; an only document is its own next one."""
+    near_next``.  Null texts count as empty; an only document is its own next one.  Repeated rows
+    stay, each followed by the next of them."""
     docs = docs.select(key, no_null(text).alias("text")).withColumn("sketch", sketch(F.col("text")))
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")

@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
-Each job takes a session and the folder that holds ``documents``, ``labels`` and ``pages`` as
-``<table>.parquet``, and returns one row for every row of its table.
+Each job takes a session and the folder that holds ``documents``, ``labels``, ``pages`` and
+``quoted_conversations`` as ``<table>.parquet``, and returns one row for every row of its table.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskwell.llm import (byte_pairs, fingerprints, language_model, line_rules, mixing, quality_neighbours, sentencepiece_dropout,
-                          sharding, simhash, warc)
+from maskwell.llm import (byte_pairs, fingerprints, language_model, line_rules, mixing, quality_neighbours, quotations,
+                          sentencepiece_dropout, sharding, simhash, warc)
 from maskwell.sources.tables import read_table
 
 SHARDS = 24
@@ -64,6 +64,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.apply_rules(read_table(spark, folder, "documents")).drop("cleaned")
 
 
+def linked_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages without their quotations, each with the message that it answers."""
+    return quotations.link_quotations(read_table(spark, folder, "quoted_conversations"))
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of every document, learned from six sevenths of them."""
     docs, held_out = read_table(spark, folder, "documents"), fold(7) == 2

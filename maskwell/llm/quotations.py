@@ -1,20 +1,26 @@
 """Link messages by what they quote, and order conversations by who answers whom.
 
-Mail and forum replies quote earlier messages in lines that begin with ``>``, once for each
-level.  Passages (runs of lines of one level, ended by a blank line) are normalised and hashed.
-A quoted passage belongs to the first message of the conversation that wrote it; if none wrote the
-whole, this holds for each of its lines and sentences.  A reply
-answers the message that it quotes most at its lowest level.
+Mail and forum replies quote earlier messages in lines that begin with ``>``, once for each level, or
+between double quotes after ``You wrote:``.  Passages (runs of lines of one level, ended by a blank
+line) are cut into lines and sentences, which are normalised and hashed.  What is quoted belongs to the
+latest earlier message of the conversation that wrote it itself.  A reply answers the message that
+it quotes most at its lowest level, so a stock phrase that others wrote too decides nothing
+beside a longer quotation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskwell.llm.common import let, no_null, stored
 
 MARKS = r"^(\s*>)+"
+INLINE = r'(?m)^You wrote: "([^"\n]*)"[ \t]*'  # a quotation before the text of the same line
+ANNOUNCED = r"(?m)^Earlier message:[ \t]*\r?\n(?=[ \t]*>)"
+CUT = r"(\.\.\.|…)\s*$"  # ends a quotation that was cut short
+FIRST_WORDS = r"^\S+ \S+ \S+"  # by which a sentence is known that was cut short
+BLOCK = 1024  # turns of a conversation that are searched together
 
 
 def passages(text: Column) -> Column:
@@ -29,19 +35,37 @@ def passages(text: Column) -> Column:
     return let(F.transform(F.split(text, "\r?\n"), line), lambda ls: let(starts(ls), lambda st: cut(ls, st)))
 
 
-def _hash(body: Column) -> Column:
-    """Equal for passages that differ in case, punctuation, spacing or line breaks only; null
-    without letters or digits."""
-    plain = F.btrim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+def _pieces(level: Column, body: Column) -> Column:
+    """``hash, size`` of a passage, its lines and its sentences.
 
-
-def _parts(body: Column) -> Column:
-    """``hash, size`` of the lines and sentences of a passage."""
+    They are equal for texts that differ in case, punctuation, spacing or line breaks only.  Sentences
+    also have a hash of their first words, which finds quotations that were cut short."""
     sentences = F.split(F.regexp_replace(body, r"\s*\n\s*", " "), r"(?<=[.!?])\s+|(?<=[。！？])")
-    parts = F.transform(F.concat(F.split(body, "\n"), sentences),
-                        lambda x: F.struct(_hash(x).alias("hash"), F.length(F.btrim(x)).alias("size")))
-    return F.filter(F.array_distinct(parts), lambda x: x["hash"].isNotNull())
+    plain = lambda x: F.btrim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", " "))
+    texts = F.transform(F.array_distinct(F.concat(F.array(body), F.split(body, "\n"), sentences)), lambda x: F.struct(
+        plain(x).alias("plain"), F.length(F.btrim(x)).alias("size"), x.rlike(CUT).alias("cut")))
+    whole = lambda ts: F.transform(F.filter(ts, lambda x: x["plain"] != ""), lambda x: F.struct(
+        F.xxhash64(x["plain"]).alias("hash"), x["size"].alias("size")))
+    begun = lambda ts: F.transform(F.filter(ts, lambda x: ((level == 0) | x["cut"]) & x["plain"].rlike(FIRST_WORDS)),
+                                   lambda x: F.struct(F.xxhash64(F.regexp_extract(x["plain"], FIRST_WORDS, 0), F.lit("...")).alias("hash"),
+                                                      x["size"].alias("size")))
+    return let(texts, lambda ts: F.concat(whole(ts), begun(ts)))
+
+
+def _with_origins(pieces: DataFrame) -> DataFrame:
+    """Add ``origin``, the latest turn before ``t`` that wrote the piece, to ``c, t, level, hash, size``.
+
+    Turns are searched in blocks, and each block also gets the last writer before it, so that no
+    phrase of a very long conversation has to pass through one task."""
+    wrote = F.when(F.col("level") == 0, F.col("t"))
+    said = pieces.withColumn("block", F.floor(F.col("t") / BLOCK))
+    blocks = said.groupBy("c", "hash", "block").agg(F.max(wrote).alias("last"))
+    earlier = Window.partitionBy("c", "hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored(blocks.select("c", "hash", "block", F.max("last").over(earlier).alias("before"))
+                    .where("before is not null"), "quotations_blocks")
+    within = Window.partitionBy("c", "hash", "block").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    return (said.withColumn("near", F.max(wrote).over(within)).join(before, ["c", "hash", "block"], "left")
+            .withColumn("origin", F.coalesce("near", "before")).drop("block", "near", "before"))
 
 
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
@@ -55,21 +79,14 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
 
     Null texts count as empty.  Rows without a conversation or turn stay, as threads of their
     own.  Repeated rows get the same links."""
+    marked = F.regexp_replace(F.regexp_replace(no_null(text), INLINE, "> $1\n"), ANNOUNCED, "")
     rows = stored(messages.select(F.col(conversation).alias("c"), F.col(turn).alias("t"),
-                                  passages(no_null(text)).alias("passages")), "quotations")
-    said = stored(rows.select("c", "t", F.explode("passages").alias("p"))
-                  .select("c", "t", "p.level", _hash(F.col("p.body")).alias("hash"), F.length("p.body").alias("size"))
-                  .where("c is not null and t is not null and hash is not null"), "quotations_passages")
-    first = stored(said.where("level = 0").groupBy("c", "hash").agg(F.min("t").alias("origin")), "quotations_first")
-    whole = said.where("level > 0").join(first, ["c", "hash"]).where("origin < t")
-    bodies = (rows.where("c is not null and t is not null").select("c", "t", F.explode("passages").alias("p"))
-              .select("c", "t", "p.level", "p.body", _hash(F.col("p.body")).alias("hash")).where("hash is not null"))
-    missing = stored(bodies.where("level > 0").join(first, ["c", "hash"], "left").where("origin is null or origin >= t")
-                     .select("c", "t", "level", F.inline(_parts(F.col("body")))), "quotations_parts")
-    wrote = (bodies.where("level = 0").join(missing.select("c").distinct(), "c", "left_semi")
-             .select("c", "t", F.inline(_parts(F.col("body")))).groupBy("c", "hash").agg(F.min("t").alias("origin")))
-    partly = missing.join(wrote, ["c", "hash"]).where("origin < t")
-    quoted = (whole.unionByName(partly)
+                                  passages(marked).alias("passages")), "quotations")
+    pieces = stored(rows.where("c is not null and t is not null").select("c", "t", F.explode("passages").alias("p"))
+                    .select("c", "t", "p.level", F.inline(_pieces(F.col("p.level"), F.col("p.body"))))
+                    .groupBy("c", "t", "level", "hash").agg(F.max("size").alias("size")), "quotations_pieces")
+    sought = stored(pieces.where("level > 0").select("c", "hash").distinct(), "quotations_sought")
+    quoted = (_with_origins(pieces.join(sought, ["c", "hash"], "left_semi")).where("level > 0 and origin is not null")
               .groupBy("c", "t", "origin").agg(F.min("level").alias("level"), F.sum("size").alias("size")))
     answers = quoted.groupBy("c", "t").agg(
         F.max(F.struct(-F.col("level"), "size", "origin"))["origin"].alias("reply_to"))

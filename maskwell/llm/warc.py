@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 import struct
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -33,19 +34,22 @@ RECORD, HTTP = "urn:page:", b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charse
 
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path that executors share, and the path within it."""
-    # Hadoop writes file:/x where a URI needs file:///x
-    return fs.FileSystem.from_uri(re.sub("^file:/(?=[^/])", "file:///", path))
+    # Hadoop writes file:/x where a URI needs file:///x, and has names of its own for the same stores
+    for hadoop, plain in (("^file:/(?=[^/])", "file:///"), ("^s3[an]://", "s3://"), ("^dbfs:/+", "file:///dbfs/")):
+        path = re.sub(hadoop, plain, path)
+    return fs.FileSystem.from_uri(path)
 
 
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(key, url: str | None, payload: bytes, refers_to=None, revisit: bool = False) -> bytes:
-    """One WARC record.  A revisit carries the payload's digest and length, not the payload."""
+def write_record(key, url: str | None, payload: bytes, date: str, refers_to=None, revisit: bool = False) -> bytes:
+    """One WARC record of the UTC time ``date``.  A revisit carries the payload's digest and length, not
+    the payload."""
     block = HTTP if revisit else HTTP + payload
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{RECORD}{key}>",
-             "WARC-Target-URI: " + (url or "").replace("\r", "%0D").replace("\n", "%0A"),
+             f"WARC-Date: {date}", "WARC-Target-URI: " + (url or "").replace("\r", "%0D").replace("\n", "%0A"),
              f"WARC-Payload-Digest: sha1:{_digest(payload)}", f"Payload-Length: {len(payload)}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if revisit:
@@ -119,7 +123,9 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     Of equal payloads, the row with the largest key is the response and the others revisit it.
     Null pages have an empty payload.  Rows that repeat the largest key with the same payload
     are responses each; a null key is archived, as a revisit where an equal payload has a
-    key.  A task that runs again replaces its own bundles."""
+    key.  All records bear the time at which the archive was begun.  A task that runs again
+    replaces its own bundles."""
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     pages = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), no_null(html).alias("html"))
     kind = pages.schema["id"].dataType.simpleString()
     sums = stored(pages.select("id", F.sha1(F.col("html").cast("binary")).alias("sum")), "warc_sums")
@@ -140,7 +146,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 if bundle is None:
                     path = f"{folder}/part-{task.partitionId():05d}-{written:04d}.warc.zst"
                     bundle = Bundle(path, task.taskAttemptId())
-                record = write_record(id_.as_py(), url.as_py(), html.as_py(), refers_to.as_py(), refers_to.is_valid)
+                record = write_record(id_.as_py(), url.as_py(), html.as_py(), date, refers_to.as_py(), refers_to.is_valid)
                 places.append((path, *bundle.add(record), len(record)))
                 if bundle.file.tell() > BUNDLE:
                     bundle.close()

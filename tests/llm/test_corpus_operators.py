@@ -3,6 +3,7 @@ null and empty texts, copies, repeated rows, ties, a very long text and a clashi
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -179,6 +180,48 @@ def test_quoted_parts_of_a_paragraph_lead_to_it(spark):
     assert {r["turn"]: r["reply_to"] for r in got} == {0: None, 1: 0, 2: 0, 3: 1, 4: None}
 
 
+def test_common_phrases_lead_to_the_latest_or_the_most_quoted_message(spark):
+    # made-up messages
+    mails = [(1, 0, "Thanks a lot."), (1, 1, "The plan is here. Thanks a lot."), (1, 2, "Thanks a lot."), (1, 3, "> Thanks a lot.\nSure."),
+             (1, 4, "> The plan is here. Thanks a lot.\nSeen."), (1, 5, 'You wrote: "The plan is here." Where?'),
+             (1, 6, "Here.\n\nEarlier message:\n> > The plan is here.\n> \n> Where?"), (1, 7, "> THE PLAN IS...\nGood.")]
+    got = quotations.link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in got} == {0: None, 1: None, 2: None, 3: 2, 4: 1, 5: 1, 6: 5, 7: 1}
+    assert {r["turn"]: r["text"] for r in got}[5] == "Where?" and {r["turn"]: r["text"] for r in got}[6] == "Here."
+
+
+def test_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK", 4)
+    rng = np.random.default_rng(3)
+    said = ["Yes.", "No.", "Fine.", "See you.", "Thank you.", "All right.", "Not at all."]  # made up
+    turns = [(c, t, [(int(rng.integers(0, 3)), said[rng.integers(0, 7)]) for _ in range(3)]) for c in range(3) for t in range(30)]
+    want = {}
+    for c, t, parts in turns:
+        votes = {}
+        for level, x in {p for p in parts if p[0]}:
+            writers = [u for d, u, other in turns if d == c and u < t and (0, x) in other]
+            if writers:
+                votes.setdefault(max(writers), []).append((level, len(x)))
+        want[c, t] = max(((-min(v)[0], sum(n for _, n in v), u) for u, v in votes.items()), default=(None,))[-1]
+    rows = [(c, t, "\n\n".join("> " * level + x for level, x in parts)) for c, t, parts in turns]
+    got = quotations.link_quotations(spark.createDataFrame(rows + rows[:5], "conv_id long, turn long, text string")).collect()
+    assert len(got) == 95 and {(r["conv_id"], r["turn"]): r["reply_to"] for r in got} == want
+
+
+def test_documents_without_a_key_do_not_disturb_the_others(spark):
+    texts = [(1, "aaaa"), (2, "bbbb"), (3, "cccc"), (None, "dddd"), (None, None)]
+    rows = fingerprints.fingerprint_edits(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted((r["doc_id"] or 0, r["edited_sha256"]) for r in rows) == sorted(
+        [(1, sha("aacc")), (2, sha("bbaa")), (3, sha("ccbb")), (0, sha("ddcc")), (0, sha(""))])
+    assert all(r["near_next"] is not None for r in rows)
+
+
+def test_records_have_what_the_format_requires():
+    fields, payload = warc.read_record(warc.write_record(1, "u", b"x", "2024-01-01T00:00:00Z"))
+    assert payload == b"x" and {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= set(fields)
+
+
 def test_language_scores(docs, none):
     got, learn = by_id(language_model.score_texts(docs, docs.where("doc_id < 15"))), TEXTS[:15]
     tokens = [(t or "").encode().lower().split() + [b""] for t in TEXTS]
