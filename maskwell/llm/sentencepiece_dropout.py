@@ -33,7 +33,7 @@ from maskwell.llm.common import no_null
 SPACE = "▁"  # stands for a space inside pieces
 CACHED = 40_000  # words whose usual pieces a task keeps
 KEPT = 100  # characters; longer words are cut up one by one and not kept
-HELD = 1 << 18  # characters of text whose words are cut up together
+HELD = 1 << 16  # characters of text whose words are cut up together
 ROWS = 1 << 10  # texts that are returned together
 TOGETHER = 1 << 13  # words of about one length in a turn
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
