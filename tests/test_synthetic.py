@@ -3,8 +3,12 @@ policy per patient, the same rows for the same seed."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from maskwell.operators import synth
 from maskwell.plans import synthetic
 from maskwell.sources.tables import read_table
 
@@ -39,3 +43,32 @@ def test_values_look_like_identifiers(spark, small):
                 F.min(F.col("zip").rlike(r"^\d{5}$").cast("int")),
                 F.min(F.col("dob").rlike(r"^\d{4}-\d{2}-\d{2}$").cast("int"))).first()
     assert tuple(row) == (1, 1, 1)
+
+
+LEAP_DAY = dt.date(2024, 2, 29)
+
+
+def test_patients_have_the_stated_ages_and_weights(spark):
+    people = synth.patients(spark.range(20_000).withColumnRenamed("id", "key"), 5, LEAP_DAY)
+    born = people.agg(F.min("dob"), F.max("dob")).first()
+    assert "1924-02-29" <= born[0] < "1924-04-01" and "2006-02-01" < born[1] <= "2006-02-28"
+    first = people.where("patient_id <= 50").groupBy("gender").count()
+    assert dict(map(tuple, first.collect())) == {"Male": 24, "Female": 24, "Non-Binary": 1, "Prefer Not to Say": 1}
+    assert people.where(r"not phone rlike '^[(][1-9]\\d{2}[)] [2-9]\\d{2}-[1-9]\\d{3}$'").count() == 0
+    assert {r[0] for r in people.select("city").distinct().collect()} == set(synth.CITIES)
+    assert {r[0] for r in people.select("state").distinct().collect()} == set(synth.STATES)
+
+
+def test_visits_and_policies_have_the_stated_values(spark):
+    keys = spark.range(2_000).withColumnRenamed("id", "key")
+    visits, policies = synth.medical_records(keys, 5, LEAP_DAY).collect(), synth.insurance(keys, 5, LEAP_DAY).collect()
+    shares = Counter(Counter(v["patient_id"] for v in visits).values())
+    assert set(shares) == {1, 2, 3, 4, 5} and min(shares.values()) > 300
+    for rows, column, values in ((visits, "diagnosis", synth.DIAGNOSES), (visits, "medication", synth.MEDICATIONS),
+                                 (visits, "pcp", synth.PHYSICIANS), (policies, "provider", synth.INSURERS)):
+        assert {r[column] for r in rows} == set(values)
+    for rows, column in ((visits, "admissions_date"), (policies, "policy_effective_date")):
+        days = {r[column] for r in rows}
+        assert "2020-01-01" <= min(days) < "2020-01-15" and "2024-02-15" < max(days) <= "2024-02-29"
+    assert all(r["member_id"][:3] == "MEM" and 100_000 <= int(r["member_id"][3:]) <= 999_999 for r in policies)
+    assert all(r["group_number"][:3] == "GRP" and 1_000 <= int(r["group_number"][3:]) <= 9_999 for r in policies)
