@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from maskwell.llm.common import no_null
 
-REMEMBERED = 1 << 20  # characters of slices whose tokens a task remembers, about
-LONG = 64  # characters; longer slices are merged one by one
+REMEMBERED = 1 << 21  # bytes of slices whose tokens a task remembers, about
+LONG = 128  # bytes; longer slices are merged one by one
 TOGETHER = 1 << 13  # shorter ones of about one length are merged together
 HELD = 1 << 20  # characters or tokens that are worked on together
 
@@ -179,32 +179,47 @@ class Known:
 
     def __init__(self, words: Vocabulary):
         self.words, self.tokens, self.size = words, {}, 0
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in words.ranks.items()}
 
-    def learn(self, slices: set[str]) -> None:
+    def learn(self, slices: list[bytes]) -> None:
         """Merge new slices; when too many are known, only those of ``slices`` stay."""
         if self.size > REMEMBERED:
-            self.tokens = {x: self.tokens[x] for x in slices & self.tokens.keys()}
+            self.tokens = {x: self.tokens[x] for x in slices if x in self.tokens}
             self.size = sum(map(len, self.tokens))
-        new = sorted(slices - self.tokens.keys(), key=len)
+        new = sorted((x for x in slices if x not in self.whole and x not in self.tokens), key=len)
         self.size += sum(map(len, new))
         short = bisect(new, LONG, key=len)
         for start in range(0, short, TOGETHER):
             part = new[start:min(start + TOGETHER, short)]
-            self.tokens.update(zip(part, merge_all([x.encode() for x in part], self.words)))
+            self.tokens.update(zip(part, merge_all(part, self.words)))
         for piece in new[short:]:
-            self.tokens[piece] = np.array(merge(piece.encode(), self.words.ranks), np.int32).tobytes()
+            self.tokens[piece] = np.array(merge(piece, self.words.ranks), np.int32).tobytes()
+
+    def of(self, slices: list[bytes]) -> list[bytes]:
+        """The tokens of different slices; one that is a token itself stays whole."""
+        self.learn(slices)
+        return [self.whole.get(x) or self.tokens[x] for x in slices]
 
 
 def encode_texts(texts: list[str], known: Known) -> list[np.ndarray]:
-    """The ids of each text."""
+    """The ids of each text.  Only different slices are looked up; the others share their tokens."""
     joined = "\n".join([*texts, ""])
+    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    begins = cuts(classes(np.frombuffer(joined.encode("utf-32-le"), np.uint32), ends, known.words.kinds))
-    slices = [joined[a:b] for a, b in pairwise(begins.tolist())]
-    known.learn({*slices})
-    after = np.searchsorted(begins, ends).tolist()
-    return [np.frombuffer(b"".join(map(known.tokens.__getitem__, slices[a:b])), np.int32)
-            for a, b in zip([0, *[x + 1 for x in after]], after)]
+    begins = cuts(classes(codes, ends, known.words.kinds))
+    widths = 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+    places = np.append(0, np.cumsum(widths))[np.append(begins, len(codes))]
+    slices = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(places), pa.py_buffer(joined.encode())])
+    slices = slices.dictionary_encode()
+    tokens, kind = known.of(slices.dictionary.to_pylist()), slices.indices.to_numpy()
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+    after = np.searchsorted(begins, ends)  # what stands between texts has no tokens
+    counts = sizes[kind]
+    counts[after] = 0
+    last = np.cumsum(counts)
+    first = (np.cumsum(sizes) - sizes)[kind] - last + counts
+    ids = np.frombuffer(b"".join(tokens), np.int32)[np.arange(last[-1]) + np.repeat(first, counts)]
+    return [ids[a:b] for a, b in pairwise([0, *last[after].tolist()])]
 
 
 def held(sizes: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from maskwell.llm import (byte_pairs, fingerprints, language_model, line_rules, mixing, quality_neighbours, quotations,
                           sentencepiece_dropout, sharding, simhash, warc)
+from maskwell.session import spread
 from maskwell.sources.tables import read_table
 
 SHARDS = 24
@@ -37,7 +38,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of every document under merge-dropout, and the text decoded from them."""
-    pieces = sentencepiece_dropout.encode(read_table(spark, folder, "documents"), piece_model())
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    pieces = sentencepiece_dropout.encode(docs, piece_model())
     return sentencepiece_dropout.decode(pieces, piece_model())
 
 
@@ -89,7 +91,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The byte-level tokens of every document, and the bytes decoded from them, by their digests."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -7,8 +7,9 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from maskwell.llm import byte_pairs
+from maskwell.llm import byte_pairs, jobs
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARACTERS = [*"'strevldm S? 1\n\t", "  ", "é", "日", "　", "\x1c", "\0", "🙂", "Ᲊ"]
@@ -61,3 +62,15 @@ def test_offsets(spark, rank_file):
 def test_empty_table(spark, rank_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.decode(byte_pairs.encode(docs, rank_file), rank_file).count() == 0
+
+
+def test_one_large_group_of_rows_is_shared_out(spark, rank_file, tmp_path):
+    """A file that one task reads is encoded by several."""
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = jobs.token_round_trips(spark, str(tmp_path)).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["doc_id"] for r in rows) == [*range(200)] and len({r["task"] for r in rows}) > 1
