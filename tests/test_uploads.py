@@ -148,3 +148,18 @@ def test_every_upload_becomes_one_file(spark, tmp_path):
     for i in range(6):
         file, = (tmp_path / f"out/files/upload_id={i}").glob("*.txt")
         assert file.read_text().splitlines() == ["a,b"] + ["1,2"] * 3000
+
+
+def _writers(folder) -> set[str]:
+    """Numbers of the tasks that wrote the files of a folder with one subfolder for each upload."""
+    return {p.name.split("-")[1] for p in folder.glob("upload_id=*/part-*")}
+
+
+def test_reports_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    files = [(i, f"{i}.csv", "name,zip\nAda,02139\n") for i in range(40)]  # made up for the test
+    df = spark.createDataFrame(files, "upload_id long, file_name string, body string")
+    df.write.parquet(f"{tmp_path}/uploads.parquet")
+    monkeypatch.setattr(uploads, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    assert uploads.upload_risk_scores(spark, str(tmp_path)).count() == 40
+    assert len([*(tmp_path / "upload_reports").glob("upload_id=*/part-*")]) == 40
+    assert len(_writers(tmp_path / "upload_reports")) > 1
