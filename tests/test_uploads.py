@@ -163,3 +163,12 @@ def test_reports_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
     assert uploads.upload_risk_scores(spark, str(tmp_path)).count() == 40
     assert len([*(tmp_path / "upload_reports").glob("upload_id=*/part-*")]) == 40
     assert len(_writers(tmp_path / "upload_reports")) > 1
+
+
+def test_masked_files_and_reports_are_written_by_several_tasks(spark, tmp_path):
+    files = [(i, f"{i}.csv", "name,zip\nAda,02139\n") for i in range(40)]  # made up for the test
+    df = spark.createDataFrame(files, "upload_id long, file_name string, body string")
+    uploads.deidentify_uploads(df, "full", str(tmp_path / "out"))
+    for kind in ("files", "reports"):
+        assert len([*(tmp_path / "out" / kind).glob("upload_id=*/part-*")]) == 40
+        assert len(_writers(tmp_path / "out" / kind)) > 1
