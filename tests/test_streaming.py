@@ -122,3 +122,14 @@ def test_forms_are_stored_once(spark, odd, tmp_path):
         jobs.stream_forms_once(spark, feed, "*.parquet", forms.schema, out, checkpoint, max_files=1).awaitTermination()
     got = spark.read.parquet(out)
     assert sorted(map(repr, got.select(forms.columns).collect())) == sorted(map(repr, forms.distinct().collect()))
+
+
+def test_a_batch_of_uploads_is_written_by_several_tasks(spark, tmp_path):
+    files = [(i, f"{i}.csv", "name,zip\nAda,02139\n") for i in range(40)]  # made up for the test
+    df = spark.createDataFrame(files, "upload_id long, file_name string, body string")
+    df.coalesce(1).write.parquet(f"{tmp_path}/in/uploads.parquet")
+    jobs.stream_mask_uploads(spark, str(tmp_path / "in"), "uploads.parque[t]", df.schema, str(tmp_path / "out"),
+                             str(tmp_path / "checkpoint")).awaitTermination()
+    for kind in ("files", "reports"):
+        written = [*(tmp_path / "out/batch=0" / kind).glob("upload_id=*/part-*")]
+        assert len(written) == 40 and len({p.name.split("-")[1] for p in written}) > 1
