@@ -172,3 +172,16 @@ def test_masked_files_and_reports_are_written_by_several_tasks(spark, tmp_path):
     for kind in ("files", "reports"):
         assert len([*(tmp_path / "out" / kind).glob("upload_id=*/part-*")]) == 40
         assert len(_writers(tmp_path / "out" / kind)) > 1
+
+
+def test_masking_profiles_all_files_once(spark, tmp_path, monkeypatch):
+    files = [(1, "a.csv", "name,zip\nAda,02139\n"), (2, "b.csv", "notes\n"), (3, "c.csv", "")]  # made up for the test
+    df = spark.createDataFrame(files, "upload_id long, file_name string, body string")
+    profiled, profile = [], uploads.upload_profile
+    monkeypatch.setattr(uploads, "upload_profile", lambda parsed: profiled.append(1) or profile(parsed))
+    masked = uploads.deidentify_uploads(df, "full", str(tmp_path / "out"))
+    assert [(r.upload_id, r.row_no, r.ordinal, r.value) for r in masked.orderBy("ordinal").collect()] == [
+        (1, 1, 1, "REDACTED"), (1, 1, 2, "021")]
+    reports = {r["upload_id"]: (r["n_columns"], r["n_flagged"]) for r in spark.read.json(f"{tmp_path}/out/reports").collect()}
+    assert reports == {1: (2, 2), 2: (1, 0), 3: (0, 0)}
+    assert len(profiled) == 1
