@@ -24,6 +24,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -36,6 +37,7 @@ KEPT = 100  # characters; longer words are cut up one by one and not kept
 HELD = 1 << 16  # characters of text whose words are cut up together
 ROWS = 1 << 10  # texts that are returned together
 TOGETHER = 1 << 13  # words of about one length in a turn
+SHARED = -2  # marks a hash that several pairs have
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
 BREAK = re.compile("[^ ]( )")  # a unit begins at such a space
@@ -68,6 +70,10 @@ class Pieces:
         splits = sorted((number(p[:k]) << 21 | number(p[k:]), i) for p, i in self.ids.items()
                         for k in range(1, len(p)) if None not in (number(p[:k]), number(p[k:])))
         self.pairs, self.merged = np.array([*splits, (np.iinfo(np.int64).max, 0)]).T.copy()
+        self.slots = np.full(1 << 20, -1, np.int32)  # the place of a pair in ``pairs`` by its hash
+        places = slot(self.pairs[:-1])
+        self.slots[places] = np.arange(len(places))
+        self.slots[np.bincount(places, minlength=len(self.slots)) > 1] = SHARED
         self.ranks = np.zeros(self.size, np.int64)
         self.ranks[list(self.ids.values())] = np.unique(list(self.scores.values()), return_inverse=True)[1]
         self.symbols = np.arange(self.size, self.size + 0x110000)
@@ -76,6 +82,17 @@ class Pieces:
                 self.symbols[ord(piece)] = i
         self.symbols[ord(" ")], self.symbols[ord(SPACE)] = number(SPACE), self.size  # a text's own SPACE never merges
 
+    def find(self, pair: np.ndarray) -> np.ndarray:
+        """Where each pair is in ``pairs``, if it is there at all."""
+        at = self.slots[slot(pair)]
+        search = np.flatnonzero(at == SHARED)
+        at[search] = np.searchsorted(self.pairs, pair[search])
+        return at
+
+
+def slot(pair: np.ndarray) -> np.ndarray:
+    return (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
+
 
 def segment(unit: str, pieces: Pieces, dropout: float, key: int) -> list[int]:
     """Piece ids of one word with the spaces before it."""
@@ -137,7 +154,7 @@ def segment_all(units: list[str], pieces: Pieces, dropout: float, key: int | np.
     def offer(i: np.ndarray) -> None:
         """Put the pairs that begin at ``i`` on the agenda, but for those that dropout skips."""
         pair = symbols[i] << 21 | symbols[after[i]]
-        at = np.searchsorted(pieces.pairs, pair)
+        at = pieces.find(pair)
         piece, good = pieces.merged[at], pieces.pairs[at] == pair
         if below:
             good &= ~skipped(keys[i], merge_hash(piece, places[i]), below)
@@ -280,18 +297,31 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
     return rows.mapInArrow(work, f"`{key}` {rows.schema['id'].dataType.simpleString()}, ids array<int>")
 
 
+def joined(spelled: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    """The bytes that each list of ids spells, without the space that encoding puts first."""
+    parts = spelled.take(ids.flatten())  # their bytes lie in a row, so a text is a slice of them
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))
+    if not ends[-1]:
+        return pa.array([b""] * len(ids), pa.binary())
+    _, offsets, data = parts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[ends]
+    return pc.binary_replace_slice(pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data]), 0, 1, b"")
+
+
 def decode(encoded: DataFrame, model_file: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``key, ids, text`` for every row: the text that the piece ids spell.  Null ids spell
     the empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(Pieces(model_file).spelled)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = shared.value
-        for batch in batches:
-            texts = [b"".join(map(spelled.__getitem__, x.values.to_pylist() if x.is_valid else ()))[1:].decode(
-                "utf-8", "replace") for x in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], pa.array(texts, pa.string())],
-                                             [key, "ids", "text"])
+        spelled = pa.array(shared.value, pa.binary())
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
+            texts = joined(spelled, batch["ids"])
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:  # ids that no text gave can spell broken characters
+                texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], texts], [key, "ids", "text"])
 
     rows = encoded.select(F.col(key).alias("id"), F.col(ids).alias("ids"))
     return rows.mapInArrow(work, f"`{key}` {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string")

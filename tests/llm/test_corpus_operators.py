@@ -330,3 +330,19 @@ def test_every_text_has_spellings_of_its_own(spark):
     assert [r["ids"] for r in got] == [sum(w, []) for w in want]
     assert all(len({tuple(w[i]) for w in want}) > 4 for i in (1, 2, 3))
     assert sum(a["ids"] != b["ids"] for a, b in zip(got[::2], got[1::2])) > 80
+
+
+def test_pairs_are_found_by_their_hash():
+    pieces = sentencepiece_dropout.Pieces(jobs.piece_model())
+    pairs = pieces.pairs[:-1]
+    assert (pieces.find(pairs) == np.arange(len(pairs))).all()
+    other = np.setdiff1d(pairs + 1, pairs)
+    assert (pieces.pairs[pieces.find(other)] != other).all()
+
+
+def test_any_ids_can_be_decoded(spark):
+    piece = sentencepiece_dropout.Pieces(jobs.piece_model()).bytes
+    rows = [(1, None), (2, []), (3, [piece[32], piece[0xC3], piece[65]]), (4, [piece[32], piece[66]])]  # 3 is broken on purpose
+    for part, texts in ((rows, ["", "", "�A", "B"]), (rows[:2], ["", ""])):
+        df = spark.createDataFrame(part, "doc_id long, ids array<int>").coalesce(1)
+        assert [r["text"] for r in sentencepiece_dropout.decode(df, jobs.piece_model()).orderBy("doc_id").collect()] == texts
