@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +53,10 @@ def statistics(text: bytes) -> tuple[int, int, int, int, int]:
             len(text) - len(text.translate(None, b"#*$%&|<>")), len(lines) - len(set(lines)), repeated)
 
 
-def _statistics(text: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([statistics(t) for t in text], columns=[c.split()[0] for c in STATISTICS.split(", ")])
+def _statistics(text: pa.Array) -> pa.Array:
+    found = np.array([statistics(t.as_py()) for t in text], np.int64)
+    names = [c.split()[0] for c in STATISTICS.split(", ")]
+    return pa.StructArray.from_arrays([pa.array(c) for c in found.reshape(-1, len(names)).T], names)
 
 
 def _lines(text: Column, value: Callable[[Column, Column], Column]) -> Column:
@@ -109,7 +111,7 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host:
     cleaned = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left["line"], "\n"))
     joined = rows.join(frequent, F.col("of").eqNullSafe(F.col("host"))
                        & (F.xxhash64("text") == F.col("document")), "left")
-    judged = (joined.select(key, "carried", cleaned.alias("cleaned"), F.pandas_udf(_statistics, STATISTICS)(F.col("text").cast("binary")).alias("s"))
+    judged = (joined.select(key, "carried", cleaned.alias("cleaned"), F.arrow_udf(_statistics, STATISTICS)(F.col("text").cast("binary")).alias("s"))
               .select(key, "carried", "s.*", "cleaned")
               .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                           | (F.col("n_repeat_words") > REPEATED * F.col("n_words"))))

@@ -13,7 +13,6 @@ from operator import eq
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ TERMS = 2048  # hashed trigrams; one more term counts words that repeat the word
 LATENT = 64
 SAMPLE = 4096  # labelled texts to learn from at most, half of either label
 NEIGHBOURS = 15
-BLOCK = 512  # texts to a matrix product
+BLOCK = 128  # texts to a matrix product
 PIECE = 1 << 20  # bytes of a text counted at a time
 
 
@@ -103,8 +102,8 @@ def score(model: Model, text: Column) -> Column:
     of label 1."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def work(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([votes(shared.value, texts[at:at + BLOCK].tolist())
-                                         for at in range(0, len(texts), BLOCK)] or [np.zeros(0)]))
+    def work(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([votes(shared.value, texts[at:at + BLOCK].to_pylist())
+                                        for at in range(0, len(texts), BLOCK)] or [np.zeros(0)]), pa.float64())
 
-    return F.pandas_udf(work, "double")(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
+    return F.arrow_udf(work, "double")(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))

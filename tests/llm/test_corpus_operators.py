@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -346,3 +347,15 @@ def test_any_ids_can_be_decoded(spark):
     for part, texts in ((rows, ["", "", "�A", "B"]), (rows[:2], ["", ""])):
         df = spark.createDataFrame(part, "doc_id long, ids array<int>").coalesce(1)
         assert [r["text"] for r in sentencepiece_dropout.decode(df, jobs.piece_model()).orderBy("doc_id").collect()] == texts
+
+
+def test_votes_take_little_memory_at_a_time():
+    draw = np.random.default_rng(1).random
+    terms, latent, sample = quality_neighbours.TERMS + 1, quality_neighbours.LATENT, quality_neighbours.SAMPLE
+    model = quality_neighbours.Model(draw(terms, np.float32), draw((terms, latent), np.float32),
+                                     draw((sample, latent), np.float32), np.ones(sample, np.float32), 0.5)
+    tracemalloc.start()
+    quality_neighbours.votes(model, [b"some words"] * quality_neighbours.BLOCK)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6
