@@ -35,12 +35,13 @@ SPACE = "▁"  # stands for a space inside pieces
 CACHED = 40_000  # words whose usual pieces a task keeps
 KEPT = 100  # characters; longer words are cut up one by one and not kept
 HELD = 1 << 16  # characters of text whose words are cut up together
-ROWS = 1 << 10  # texts that are returned together
+ROWS = 1 << 10  # texts or parts of them that are taken together
 TOGETHER = 1 << 13  # words of about one length in a turn
 SHARED = -2  # marks a hash that several pairs have
 # Pieces have SPACE at their start only and no line feed, so no merge joins two of these.
 UNIT = re.compile(" *[^ \n]+|\n| +")
-BREAK = re.compile("[^ ]( )")  # a unit begins at such a space
+# A part of a text: some 1,000 characters and the rest of the word.  The next begins with a space after a word, as units do.
+PART = "(?s).{1,1000}+ *+[^ ]*+"
 
 
 class Pieces:
@@ -266,34 +267,50 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 4
         raise ValueError("dropout must lie in [0, 1)")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
-    def groups(texts: pa.Array, draws: list[int]) -> Iterator[list[tuple[int, int, list[str]]]]:
-        """Units of about ``HELD`` characters at a time, as ``(row, draw, units)``; a long text is in
+    def groups(parts: list[str | None], texts: list[int], draws: list[int],
+               first: list[bool]) -> Iterator[list[tuple[int, int, list[str]]]]:
+        """Units of about ``HELD`` characters at a time, as ``(text, draw, units)``; a long text is in
         several groups."""
         group, held = [], 0
-        for row, (item, draw) in enumerate(zip(texts, draws)):
-            text, at = " " + item.as_py() if item.as_py() else "", 0
-            while at < len(text):
-                space = BREAK.search(text, at + HELD - held)
-                end = space.start(1) if space else len(text)
-                group.append((row, draw, UNIT.findall(text, at, end)))
-                at, held = end, held + end - at
-                if held >= HELD:
-                    yield group
-                    group, held = [], 0
-        yield group
+        for part, text, draw, begins in zip(parts, texts, draws, first):
+            if not part:
+                continue
+            units = UNIT.findall(" " + part if begins else part)
+            if group and group[-1][0] == text:
+                group[-1][2].extend(units)
+            else:
+                group.append((text, draw, units))
+            held += len(part)
+            if held >= HELD:
+                yield group
+                group, held = [], 0
+        if group:
+            yield group
+
+    def whole(names: pa.Array, found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        ids = [np.concatenate([np.empty(0, np.int32), *x]) for x in found]
+        return pa.RecordBatch.from_arrays([names, pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Known()
+        known, last, found = Known(), [], []  # the last text may go on in the next batch
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
-            found = [[np.empty(0, np.int32)] for _ in range(len(batch))]
-            for group in groups(batch["text"], batch["draw"].to_numpy().view(np.uint64).tolist()):
-                for (row, *_), ids in zip(group, spell([text for _, *text in group], shared.value, known, dropout)):
-                    found[row].append(ids)
-            ids = [np.concatenate(x) for x in found]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
-
-    rows = docs.select(F.col(key).alias("id"), no_null(text).alias("text"),
-                       F.xxhash64(key, F.lit(seed), *[copy] * (copy is not None)).alias("draw"))
+            first = pc.fill_null(pc.equal(batch["at"], 0), True)
+            names = pa.concat_arrays([*last, batch["id"].filter(first)])
+            first = first.to_numpy(zero_copy_only=False)
+            texts = np.cumsum(first) + len(found) - 1
+            found += [[] for _ in range(len(names) - len(found))]
+            draws = batch["draw"].to_numpy().view(np.uint64)
+            for group in groups(batch["part"].to_pylist(), texts.tolist(), draws.tolist(), first.tolist()):
+                for (text, *_), ids in zip(group, spell([x for _, *x in group], shared.value, known, dropout)):
+                    found[text].append(ids)
+            yield whole(names[:-1], found[:-1])
+            last, found = [names[-1:]], found[-1:]
+        if found:
+            yield whole(*last, found)
+
+    # Rows go to Python by number, not by size: parts keep what a task holds small, however long the texts are.
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64(key, F.lit(seed), *[copy] * (copy is not None)).alias("draw"),
+                       F.posexplode_outer(F.regexp_extract_all(no_null(text), F.lit(PART), F.lit(0))).alias("at", "part"))
     return rows.mapInArrow(work, f"`{key}` {rows.schema['id'].dataType.simpleString()}, ids array<int>")
 
 

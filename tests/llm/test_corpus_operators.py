@@ -333,6 +333,21 @@ def test_every_text_has_spellings_of_its_own(spark):
     assert sum(a["ids"] != b["ids"] for a, b in zip(got[::2], got[1::2])) > 80
 
 
+def test_encoding_takes_long_texts_in_parts(spark, monkeypatch):
+    long = words(3, 2000)
+    texts = [long, "", long + " " * 1500 + "end", None, "x" * 1000 + " y", "🙂 \n" * 700]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    given, apply = [], type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda rows, *args: given.append(rows) or apply(rows, *args))
+    monkeypatch.setattr(sentencepiece_dropout, "ROWS", 3)  # so that a text goes on in the next batch
+    got = sentencepiece_dropout.encode(df, jobs.piece_model(), dropout=0).collect()
+    model = SentencePieceProcessor(model_file=jobs.piece_model())
+    assert [(r["doc_id"], r["ids"]) for r in got] == [(i, model.encode(t or "")) for i, t in enumerate(texts)]
+    rows = given[0].collect()
+    sizes = [len(value) for row in rows for value in row if isinstance(value, str)]
+    assert max(sizes) < 3000 and sum(sizes) == sum(len(t or "") for t in texts)
+
+
 def test_pairs_are_found_by_their_hash():
     pieces = sentencepiece_dropout.Pieces(jobs.piece_model())
     pairs = pieces.pairs[:-1]
