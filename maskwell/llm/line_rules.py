@@ -111,7 +111,9 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host:
     cleaned = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left["line"], "\n"))
     joined = rows.join(frequent, F.col("of").eqNullSafe(F.col("host"))
                        & (F.xxhash64("text") == F.col("document")), "left")
-    judged = (joined.select(key, "carried", cleaned.alias("cleaned"), F.arrow_udf(_statistics, STATISTICS)(F.col("text").cast("binary")).alias("s"))
+    # Filters on the result would otherwise run the statistics again, in Python workers of their own.
+    counted = F.arrow_udf(_statistics, STATISTICS).asNondeterministic()(F.col("text").cast("binary"))
+    judged = (joined.select(key, "carried", cleaned.alias("cleaned"), counted.alias("s"))
               .select(key, "carried", "s.*", "cleaned")
               .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                           | (F.col("n_repeat_words") > REPEATED * F.col("n_words"))))

@@ -333,6 +333,11 @@ def test_every_text_has_spellings_of_its_own(spark):
     assert sum(a["ids"] != b["ids"] for a, b in zip(got[::2], got[1::2])) > 80
 
 
+def test_filters_do_not_repeat_the_statistics(docs, capsys):
+    line_rules.apply_rules(docs).where("kept").select("doc_id", "cleaned").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_encoding_takes_long_texts_in_parts(spark, monkeypatch):
     long = words(3, 2000)
     texts = [long, "", long + " " * 1500 + "end", None, "x" * 1000 + " y", "🙂 \n" * 700]
